@@ -56,7 +56,7 @@ def cast_bar_text(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     text = {c: empty_as_null(F.col(c)) for c in ["symbol", "date", *PRICE_FIELDS, "volume"]}
     typed = {
-        "symbol": text["symbol"],
+        "symbol": F.when(F.octet_length(text["symbol"]) <= BAR_SYMBOL_WIDTH, text["symbol"]),
         "trade_date": date_from_text(text["date"]),
         **{c: price_from_text(text[c]) for c in PRICE_FIELDS},
         "volume": volume_from_text(text["volume"]),

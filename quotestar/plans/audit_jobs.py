@@ -28,7 +28,7 @@ def current_landed_lines(spark: SparkSession, data_dir: str, run_date: str | Non
     lines = _lines(spark, data_dir)
     if run_date is not None:
         lines = lines.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    return current_landings(lines)
+    return current_landings(lines).select("kind", *[c for c in lines.columns if c != "kind"])
 
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

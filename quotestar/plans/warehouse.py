@@ -52,6 +52,12 @@ LOOKUP_STAGING = {"company": "company_info_staging", "index": "indices_info_stag
 FACTS = {"stock": "stock_price_fact", "index": "market_index_fact"}
 STAGED_BAR_COLUMNS = ["file_name", "landed_at", "line_no", *TYPED_BAR_COLUMNS]
 FACT_LINEAGE = ["calendar_date", "loaded_run_date", "adj_close"]
+# Incremental facts also keep the bar's date, the run date it came from and its adjusted close,
+# partitioned by trade month (yyyyMM) so a load rewrites only the months it touches.
+FACT_STORE_DDL = {
+    kind: STAR_DDL[table] + ", calendar_date DATE, loaded_run_date DATE, adj_close DECIMAL(20,10), trade_month INT"
+    for kind, table in FACTS.items()
+}
 
 
 class Warehouse:
@@ -78,8 +84,9 @@ class Warehouse:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def _read(self, path: str, ddl: str) -> DataFrame:
+        """A table folder read with its declared schema (empty when the folder has no files)."""
         if self._exists(path):
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(ddl).parquet(path)
         return self.spark.createDataFrame([], T._parse_datatype_string(ddl))
 
     # ------------------------------------------------------------------ DDL (catalog tables)
@@ -272,7 +279,7 @@ class Warehouse:
         reloaded = bars.select(F.col("run_date").alias("loaded_run_date")).distinct()
         candidates = incoming
         if self._exists(path):
-            old = (self.spark.read.parquet(path)
+            old = (self._read(path, FACT_STORE_DDL[kind])
                    .join(months, "trade_month", "left_semi")
                    .join(reloaded, "loaded_run_date", "left_anti"))
             old = old.select(
