@@ -125,7 +125,8 @@ def sector_equal_weight_return(returns: DataFrame, stock_dim: DataFrame) -> Data
 
 def top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
     """The k largest absolute returns per date; the rank filter runs as a per-task top-k first."""
-    w = Window.partitionBy("calendar_date").orderBy(F.abs("simple_return").desc(), F.col("stock_symbol").asc())
+    w = Window.partitionBy("calendar_date").orderBy(
+        F.abs("simple_return").desc(), F.col("stock_symbol").asc_nulls_last())
     ranked = returns.where(F.col("simple_return").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("calendar_date", "rank", "stock_symbol", "simple_return")
 

@@ -426,14 +426,16 @@ DAILY_RETURNS_SQL = _with(*_RETURNS, select="SELECT * FROM returns")
 
 WEEKLY_BARS_SQL = _with(*_SERIES, select="""
 SELECT stock_symbol, CAST(date_trunc('week', calendar_date) AS DATE) AS week_start,
-       arg_min(open_price, calendar_date) AS open_price, arg_max(close_price, calendar_date) AS close_price,
+       list(open_price ORDER BY calendar_date)[1] AS open_price,
+       list(close_price ORDER BY calendar_date)[-1] AS close_price,
        max(high_price) AS high_price, min(low_price) AS low_price, CAST(sum(volume) AS BIGINT) AS volume,
        count(*) AS bars
 FROM series GROUP BY stock_symbol, week_start""")
 
 MONTHLY_INDEX_BARS_SQL = _with(*_STAGED, LATEST_BARS_CTE, INDEX_SERIES_CTE, select="""
 SELECT index_symbol, CAST(year(calendar_date) AS INTEGER) AS year, CAST(month(calendar_date) AS INTEGER) AS month,
-       arg_min(open_price, calendar_date) AS open_price, arg_max(close_price, calendar_date) AS close_price,
+       list(open_price ORDER BY calendar_date)[1] AS open_price,
+       list(close_price ORDER BY calendar_date)[-1] AS close_price,
        max(high_price) AS high_price, min(low_price) AS low_price, CAST(sum(volume) AS BIGINT) AS volume,
        count(*) AS bars
 FROM iseries GROUP BY index_symbol, year, month""")
