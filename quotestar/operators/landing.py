@@ -40,19 +40,30 @@ def landing_validity(typed: DataFrame) -> DataFrame:
     )
 
 
-def stage_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Strict staging of landed lines: (staged, quarantined).
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Every line of each file's latest landing with its ``route``: its kind, or ``quarantine``.
 
-    For each file only its latest landing counts; a landing with any invalid line stages none
-    of its lines and goes to quarantine with each bad line's number and reason. Staged rows
-    keep the line keys and the typed bar columns; repeated lines stay repeated.
+    A landing with any invalid line stages none of its lines: its invalid lines are routed to
+    quarantine (keeping line number and reason) and its valid lines are dropped. Lines of older
+    landings are dropped too. One pass over the lines serves every staging table: the typed
+    lines meet one small row per file (its latest landing and whether all of it is valid).
     """
     typed = typed_lines(lines)
     latest = pick_first(landing_validity(typed), ["file_name"], [("landed_at", "desc")])
-    accepted = latest.where(F.col("all_valid")).select("file_name", "landed_at")
-    rejected = latest.where(~F.col("all_valid")).select("file_name", "landed_at")
-    staged = typed.join(accepted, ["file_name", "landed_at"], "left_semi").drop("valid", "reject_reason")
-    quarantined = typed.join(rejected, ["file_name", "landed_at"], "left_semi").where(~F.col("valid"))
+    routed = typed.join(latest.select("file_name", "landed_at", "all_valid"), ["file_name", "landed_at"])
+    route = (F.when(F.col("all_valid"), F.col("kind"))
+             .when(~F.col("valid"), F.lit("quarantine")))
+    return routed.withColumn("route", route).where(F.col("route").isNotNull()).drop("all_valid")
+
+
+def stage_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Strict staging of landed lines: (staged, quarantined), the two sides of :func:`route_lines`.
+
+    Staged rows keep the line keys and the typed bar columns; repeated lines stay repeated.
+    """
+    routed = route_lines(lines)
+    staged = routed.where(F.col("route") != "quarantine").drop("route", "valid", "reject_reason")
+    quarantined = routed.where(F.col("route") == "quarantine").drop("route")
     return staged, quarantined
 
 

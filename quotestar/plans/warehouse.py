@@ -2,8 +2,10 @@
 
 Layout under ``root`` (any Hadoop file system URI)::
 
-    staging/<table>/run_date=<R>/batch=<token>/   four staging tables, one batch per run date
-    staging/quarantine/run_date=<R>/batch=<token>/ rejected landings: line numbers and reasons
+    staging/bars/route=<table>/batch=<token>/     the two bar staging tables and the quarantine
+                                                   (rejected landings' bad lines and reasons),
+                                                   written together in one pass over the lines
+    staging/<lookup table>/batch=<token>/          the two lookup staging tables
     staging/_batches/run_date=<R>/                 commit marker: the batch token in force for R
     <database>/<table>/                            the five star tables (plus load lineage)
 
@@ -35,7 +37,7 @@ from quotestar.functions.calendar import calendar_parts
 from quotestar.functions.ordering import pick_first
 from quotestar.operators import incremental as inc
 from quotestar.operators import star
-from quotestar.operators.landing import stage_lines
+from quotestar.operators.landing import route_lines
 from quotestar.schemas import (
     DATE_DIMENSION_COLUMNS,
     FACT_MEASURES,
@@ -48,6 +50,8 @@ from quotestar.schemas import (
 )
 
 BAR_STAGING = {"stock": "stock_data_staging", "index": "index_data_staging"}
+# Tables written by one routed write of the landed lines (route value -> table).
+ROUTES = {**BAR_STAGING, "quarantine": "quarantine"}
 LOOKUP_STAGING = {"company": "company_info_staging", "index": "indices_info_staging"}
 FACTS = {"stock": "stock_price_fact", "index": "market_index_fact"}
 STAGED_BAR_COLUMNS = ["file_name", "landed_at", "line_no", *TYPED_BAR_COLUMNS]
@@ -73,6 +77,8 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def staging_path(self, table: str) -> str:
+        if table in ROUTES.values():
+            return self.path("staging", "bars", f"route={table}")
         return self.path("staging", table)
 
     def star_path(self, table: str) -> str:
@@ -154,12 +160,13 @@ class Warehouse:
         run_dates = sorted(run_dates)
         token = uuid.uuid4().hex
         lines = lines.where(F.col("run_date").isin(run_dates))
-        staged, quarantined = stage_lines(lines)
-        for kind, table in BAR_STAGING.items():
-            rows = staged.where(F.col("kind") == kind).select(*STAGED_BAR_COLUMNS, "run_date")
-            self._write_batch(rows, table, token)
-        q = quarantined.select("kind", "file_name", "landed_at", "line_no", "reject_reason", "run_date")
-        self._write_batch(q, "quarantine", token)
+        # Staged bars of both kinds and quarantined lines leave in one write, so the lines are
+        # read, typed and checked once; each table reads its columns from its route folder.
+        route_table = F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv])
+        routed = route_lines(lines).select(
+            *STAGED_BAR_COLUMNS, "kind", "reject_reason", "run_date",
+            route_table[F.col("route")].alias("route"), F.lit(token).alias("batch"))
+        routed.write.mode("append").partitionBy("route", "batch").parquet(self.path("staging", "bars"))
         lookups = {"company": company_info.select("symbol", "name", "sector", "industry", "run_date"),
                    "index": indices_info.select("symbol", "name", "description", "run_date")}
         for kind, table in LOOKUP_STAGING.items():

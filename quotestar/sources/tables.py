@@ -12,6 +12,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it reads fewer splits than there are cores.
+
+    A Parquet row group is the smallest unit a scan splits into, so a table held in one or two
+    large row groups is read, and then typed line by line, by one or two tasks. Large tables
+    read as many splits and are returned unchanged; only then would a shuffle be pure cost.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_archive")
 
@@ -32,7 +43,7 @@ def bar_lines(spark: SparkSession, data_dir: str, kind: str | None = None) -> Da
     """Landed bar lines with a leading ``kind`` column; both kinds unless one is named."""
     kinds = [kind] if kind else ["stock", "index"]
     frames = [
-        read_table(spark, data_dir, LINE_TABLES[k]).select(F.lit(k).alias("kind"), "*")
+        spread(read_table(spark, data_dir, LINE_TABLES[k])).select(F.lit(k).alias("kind"), "*")
         for k in kinds
     ]
     out = frames[0]
