@@ -12,8 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quotestar.functions.calendar import sundays, to_date
+from quotestar.functions.symbols import active_members, active_members_at
 from quotestar.operators import incremental as inc
 from quotestar.operators import star
 from quotestar.operators.extract import extract_week, extract_weeks
@@ -212,8 +214,6 @@ def extract_week_bars(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
 
 def land_extract(spark: SparkSession, bars: DataFrame, members: DataFrame, root: str, run_date: dt.date) -> None:
     """Land one run date's extract: a CSV per watchlist and kind (header-only when empty)."""
-    from quotestar.functions.symbols import active_members
-
     active = active_members(members, run_date)
     for kind in ("stock", "index"):
         wls = [r.watchlist_id for r in active.where(F.col("kind") == kind).select("watchlist_id").distinct().collect()]
@@ -227,6 +227,24 @@ def lookups_as_of(table: DataFrame, run_date: dt.date) -> DataFrame:
     return upto.join(latest, "run_date", "left_semi").withColumn("run_date", F.lit(run_date))
 
 
+def lookups_as_of_dates(table: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """:func:`lookups_as_of` for many run dates: each run date gets the latest load on or before it.
+
+    Run dates and load dates (one row per week) are ordered together in one small window, and
+    each run date takes the last load date seen before it; lookup rows then join on the load.
+    """
+    spark = table.sparkSession
+    asked = spark.createDataFrame([(r,) for r in run_dates], "as_of DATE").select(
+        F.col("as_of").alias("day"), "as_of", F.lit(None).cast("date").alias("load"))
+    loads = table.select(F.col("run_date").alias("day"), F.lit(None).cast("date").alias("as_of"),
+                         F.col("run_date").alias("load")).distinct()
+    # One row per run date and load date: bounded by the calendar, so one ordered task.
+    w = Window.orderBy("day", F.col("load").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    pick = (asked.unionByName(loads).withColumn("run_date", F.last("load", ignorenulls=True).over(w))
+            .where(F.col("as_of").isNotNull() & F.col("run_date").isNotNull()).select("run_date", "as_of"))
+    return table.join(pick, "run_date").withColumn("run_date", F.col("as_of")).drop("as_of")
+
+
 def run_elt_week(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Extract, land, stage and load one run date into an empty warehouse; return the stock fact."""
     wh = new_warehouse(spark, "elt")
@@ -244,18 +262,18 @@ def run_elt(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[d
     company, indices = src.company_info(spark, data_dir), src.indices_info(spark, data_dir)
     landing = wh.path("landing")
     bars = extract_weeks(archive, members, run_dates).checkpoint()
-    for r in run_dates:
-        land_extract(spark, bars.where(F.col("run_date") == F.lit(r)).drop("run_date"), members, landing, r)
+    # Every run date lands in one write per kind; the (run date, watchlist) pairs that should
+    # have a file are one small row each.
+    active = active_members_at(members, run_dates).select("kind", "run_date", "watchlist_id").distinct()
+    expected = active.collect()
+    for kind in ("stock", "index"):
+        pairs = [(r.run_date, int(r.watchlist_id)) for r in expected if r.kind == kind]
+        csv_files.land_batches(spark, bars.where(F.col("kind") == kind), landing, kind, pairs)
     lines = None
     for kind in ("stock", "index"):
         k = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", kind).where(F.col("run_date").isin(run_dates))
         lines = k if lines is None else lines.unionByName(k)
-    comp = None
-    idx = None
-    for r in run_dates:
-        c, i = lookups_as_of(company, r), lookups_as_of(indices, r)
-        comp = c if comp is None else comp.unionByName(c)
-        idx = i if idx is None else idx.unionByName(i)
+    comp, idx = lookups_as_of_dates(company, run_dates), lookups_as_of_dates(indices, run_dates)
     wh.ensure_staging()
     wh.stage(lines, comp, idx, run_dates)
     wh.upsert_star(run_dates)
