@@ -201,7 +201,56 @@ def opening_gaps(fact: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 
 def rolling_range(fact: DataFrame, days: int = 364) -> DataFrame:
-    """High and low over the bars dated t - days .. t, and whether the bar sets a new high."""
+    """High and low over the bars dated t - days .. t, and whether the bar sets a new high.
+
+    With ``days`` a whole number of weeks the frame is split on fixed 7-day blocks, which keeps
+    the work linear in the bars (a sliding 364-day frame re-aggregates about a year of bars for
+    every bar): the frame of a bar in block b is the tail of block b - K (from the bar's
+    weekday on), the whole blocks b - K + 1 .. b - 1, and the head of block b up to the bar,
+    where K = days / 7. Block extremes are one row per symbol and week; the tails of each
+    block are seven aggregates of that row, and the whole blocks a sliding frame over weeks.
+    """
+    if days % 7:
+        return _rolling_range_by_frame(fact, days)
+    k = days // 7
+    sym = "stock_symbol"
+    f = (fact.select(sym, "calendar_date", "high_price", "low_price")
+         .withColumn("_day", F.unix_date("calendar_date"))
+         .withColumn("_blk", F.floor(F.col("_day") / 7))
+         .withColumn("_off", (F.col("_day") - F.col("_blk") * 7).cast("int")))
+    head = Window.partitionBy(sym, "_blk").orderBy("_day")
+    f = f.select(
+        "*",
+        F.max("high_price").over(head.rangeBetween(Window.unboundedPreceding, 0)).alias("_head_h"),
+        F.min("low_price").over(head.rangeBetween(Window.unboundedPreceding, 0)).alias("_head_l"),
+        F.max("high_price").over(head.rangeBetween(Window.unboundedPreceding, -1)).alias("_before_h"),
+    )
+    tails = [F.max(F.when(F.col("_off") >= o, F.col("high_price"))).alias(f"_th{o}") for o in range(7)]
+    tails += [F.min(F.when(F.col("_off") >= o, F.col("low_price"))).alias(f"_tl{o}") for o in range(7)]
+    weekly = f.groupBy(sym, "_blk").agg(*tails)
+    whole = Window.partitionBy(sym).orderBy("_blk").rangeBetween(-(k - 1), -1)
+    middle = weekly.select(sym, "_blk", F.max("_th0").over(whole).alias("_mid_h"),
+                           F.min("_tl0").over(whole).alias("_mid_l"))
+    oldest = weekly.select(F.col(sym).alias("_osym"), (F.col("_blk") + k).alias("_oblk"),
+                           F.array(*[f"_th{o}" for o in range(7)]).alias("_oh"),
+                           F.array(*[f"_tl{o}" for o in range(7)]).alias("_ol"))
+    j = f.join(
+        middle.withColumnRenamed(sym, "_msym").withColumnRenamed("_blk", "_mblk"),
+        F.col(sym).eqNullSafe(F.col("_msym")) & (F.col("_blk") == F.col("_mblk")))
+    j = j.join(oldest, F.col(sym).eqNullSafe(F.col("_osym")) & (F.col("_blk") == F.col("_oblk")), "left")
+    old_h = F.element_at("_oh", F.col("_off") + 1)
+    old_l = F.element_at("_ol", F.col("_off") + 1)
+    prior_high = F.greatest("_before_h", "_mid_h", old_h)
+    new_high = F.col("high_price").isNotNull() & (prior_high.isNull() | (F.col("high_price") > prior_high))
+    return j.select(
+        sym, "calendar_date",
+        F.greatest("_head_h", "_mid_h", old_h).alias("high_52w"),
+        F.least("_head_l", "_mid_l", old_l).alias("low_52w"),
+        F.coalesce(new_high, F.lit(False)).alias("new_high"),
+    )
+
+
+def _rolling_range_by_frame(fact: DataFrame, days: int) -> DataFrame:
     day = F.unix_date("calendar_date")
     f = fact.withColumn("_day", day)
     w = Window.partitionBy("stock_symbol").orderBy("_day")
