@@ -26,17 +26,21 @@ from pyspark.sql import functions as F
 from quotestar.llm.storage import materialise
 from quotestar.llm.workers import ship_library
 
-GRAM = 32
+# Longer grams agree by chance, or in lines shorter than a window, less often; shorter ones make
+# longer runs. Of 32, 40, 48 and 64 bytes, 48 left the fewest rows in all.
+GRAM = 48
 # Bytes hashed at a time: the arrays of one step then stay in the processor's cache.
 BLOCK = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
-ROW = "digit long, rest long, doc long, place long, suffixes int, settled boolean"
+# Rows are kept narrow, since a good part of them is shuffled once. ``suffixes`` is negative in
+# settled rows.
+ROW = "digit long, rest int, doc long, place long, suffixes int"
 ROW_NAMES = [column.split()[0] for column in ROW.split(", ")]
 # ``place`` holds a suffix's start and, in its low bits, a tag of the text, which tells texts
 # apart that share a doc_id.
-TAG_BITS = 24
+TAG_BITS = 16
 NO_ID = -(1 << 63)
 
 
@@ -46,21 +50,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def rolling_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``GRAM`` and of the ``length`` bytes from each position on, by doubling."""
-    level, size, covered = BYTE_CODES[data], 1, 0
-    grams = total = np.zeros(len(data), np.uint64)
-    while size <= length:
+def rolling_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """Hashes of the next so many bytes from each position on, for each length, by doubling."""
+    level, size = BYTE_CODES[data], 1
+    found, covered = [np.zeros(len(data), np.uint64) for _ in lengths], [0 for _ in lengths]
+    while size <= max(lengths):
         power = np.uint64(pow(MULTIPLIER, size, 1 << 64))
-        if size == GRAM:
-            grams = level
-        if length & size:
-            further = level[covered:]
-            total = total[: len(further)] * power + further
-            covered += size
+        for n, length in enumerate(lengths):
+            if length & size:
+                further = level[covered[n] :]
+                found[n] = found[n][: len(further)] * power + further
+                covered[n] += size
         level = level[:-size] * power + level[size:]
         size *= 2
-    return mixed(grams), total
+    return found
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,7 +86,8 @@ def suffix_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     found = []
     for at in range(int(starts[0]), int(starts[-1]) - length + 1, BLOCK):
         stop = min(at + BLOCK + length - 1, int(starts[-1]))
-        grams, whole = rolling_hashes(data[at:stop], length)
+        grams, whole = rolling_hashes(data[at:stop], GRAM, length)
+        grams = mixed(grams)
         digit = sliding_minimum(grams, length - GRAM + 1)
         inside = np.ones(len(digit), bool)
         first, last = np.searchsorted(starts, [at, stop], "right")
@@ -113,15 +117,11 @@ def earliest(*digits: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[n
     return order, opens, (doc[first] != doc[order]) | (place[first] != place[order])
 
 
-def record(digit, rest, doc, place, suffixes, settled) -> pa.RecordBatch:
-    longs = [pa.array(column.astype(np.int64)) for column in (digit, rest, doc, place)]
-    return pa.RecordBatch.from_arrays(
-        [*longs, pa.array(suffixes.astype(np.int32)), pa.array(np.broadcast_to(settled, len(doc)))], names=ROW_NAMES
-    )
-
-
-def batch_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    return tuple(batch[name].to_numpy(zero_copy_only=False) for name in ROW_NAMES)
+def record(digit, rest, doc, place, suffixes, settled: bool) -> pa.RecordBatch:
+    kinds = [np.int64, np.int32, np.int64, np.int64, np.int32]
+    columns = digit, rest, doc, place, -suffixes if settled else suffixes
+    arrays = [pa.array(column.astype(kind)) for column, kind in zip(columns, kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, names=ROW_NAMES)
 
 
 def joined_spans(doc, place, suffixes) -> tuple[np.ndarray, ...]:
@@ -178,7 +178,7 @@ def settle_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                 near = [r for r in runs if r["start"] < at + BLOCK and r["start"] + r["suffixes"] > at]
                 if not near:
                     continue
-                _, whole = rolling_hashes(text[at : at + BLOCK + length - 1], length)
+                (whole,) = rolling_hashes(text[at : at + BLOCK + length - 1], length)
                 for run in near:
                     spots = np.arange(max(run["start"], at), min(run["start"] + run["suffixes"], at + len(whole), at + BLOCK))
                     rows.append((whole[spots - at], np.full(len(spots), run["digit"]), np.full(len(spots), n), spots))
@@ -201,38 +201,38 @@ def settle_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     held: tuple[np.ndarray, ...] = ()
 
-    def settled(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        digit, rest, doc, place, suffixes, _ = rows
+    def compared(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        digit, rest, doc, place, suffixes = rows
         order, opens, repeats = earliest(digit, rest, doc=doc, place=place)
-        digit, doc, place, suffixes = (x[order] for x in (digit, doc, place, suffixes))
+        digit, rest, doc, place, suffixes = (x[order] for x in rows)
         group = np.cumsum(np.concatenate([[True], digit[1:] != digit[:-1]])[: len(digit)]) - 1
         several = np.bincount(group, opens)[group] > 1 if len(group) else opens
         told = (suffixes > 0) & (opens & several | repeats)
         digit = np.where(repeats, 0, digit)
-        return record(digit[told], digit[told], doc[told], place[told], suffixes[told], True)
+        return record(digit[told], rest[told], doc[told], place[told], suffixes[told], True)
 
     for batch in batches:
-        rows = batch_columns(batch)
-        yield batch.filter(batch["settled"])
-        rows = tuple(column[~rows[-1]] for column in rows)
+        settled_before = batch["suffixes"].to_numpy() < 0
+        yield batch.filter(pa.array(settled_before))
+        rows = tuple(batch[name].to_numpy()[~settled_before] for name in ROW_NAMES)
         held = tuple(map(np.concatenate, zip(held, rows, strict=True))) if held else rows
         whole = int(np.flatnonzero(held[0] != held[0][-1]).max(initial=-1)) + 1 if len(held[0]) else 0
-        yield settled(tuple(column[:whole] for column in held))
+        yield compared(tuple(column[:whole] for column in held))
         held = tuple(column[whole:] for column in held)
     if held:
-        yield settled(held)
+        yield compared(held)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Bring unsettled rows together by digit; settled ones go wherever their text's hash says."""
-    target = F.when(F.col("settled"), F.xxhash64("doc", "place")).otherwise(F.col("digit"))
+    target = F.when(F.col("suffixes") < 0, F.xxhash64("doc", "place")).otherwise(F.col("digit"))
     return rows.repartition(target).sortWithinPartitions("digit").mapInArrow(settle_groups, ROW)
 
 
 def by_text(rows: DataFrame) -> DataFrame:
     """Rows gathered per text, as structs of start, suffixes and digit (zero: a repeated span)."""
     run = F.struct(
-        F.shiftright("place", TAG_BITS).alias("start"), F.col("suffixes").cast("long").alias("suffixes"), "digit"
+        F.shiftright("place", TAG_BITS).alias("start"), F.abs("suffixes").cast("long").alias("suffixes"), "digit"
     )
     tag = F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("tag")
     return rows.groupBy("doc", tag).agg(F.collect_list(run).alias("runs"))
