@@ -60,9 +60,10 @@ class PieceEncoder:
         self.pieces = {piece: number for piece, number in pieces.items() if self.merged(piece) == [piece]}
         lengths = defaultdict(set)
         for piece in self.pieces:
-            lengths[piece[-2:]].add(len(piece))
-        # By its last two characters, how long a piece may be; a single character always stands.
-        self.lengths = {ending: sorted(found | {1}, reverse=True) for ending, found in lengths.items()}
+            lengths[piece[-3:]].add(len(piece))
+        # By the last three characters, how long a piece may be; one or two are always tried.
+        self.lengths = {ending: sorted(found | {1, 2}, reverse=True) for ending, found in lengths.items()}
+        self.neighbours = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -90,32 +91,65 @@ class PieceEncoder:
 
     def stream(self, text: str) -> Iterator[str]:
         """The text's pieces, committed as soon as no later character can change them."""
+        pieces, pairs, lengths, longest = self.pieces, self.pairs, self.lengths, self.longest
         last: dict[int, str] = {}  # the piece that ends at each remembered character
-        base = 0
-        for end in range(1, len(text) + 1):
-            for length in self.lengths.get(text[max(0, end - 2) : end], (1,)):
-                start, piece = end - length, text[end - length : end]
-                if start < base or length > 1 and piece not in self.pieces:
+        base, size = 0, len(text)
+        for end in range(1, size + 1):
+            for length in lengths.get(text[end - 3 if end > 2 else 0 : end], (2, 1)):
+                start = end - length
+                if start < base:
                     continue
-                if start == 0 or self.apart(last[start], piece):
-                    last[end] = piece
-                    break
-            if end % self.longest == 0 or end == len(text):
-                alive = {end} if end == len(text) else set(range(max(base, end - self.longest + 1), end + 1))
+                piece = text[start:end]
+                if length > 1 and piece not in pieces:
+                    continue
+                if start:
+                    before = last[start]
+                    apart = pairs.get((before, piece))
+                    if apart is None:
+                        apart = self.apart(before, piece)
+                    if not apart:
+                        continue
+                last[end] = piece
+                break
+            if end == size:
+                yield from self.committed(last, base, end)
+            elif end % longest == 0:
+                alive = set(range(max(base, end - longest + 1), end + 1))
                 while len(alive) > 1:  # step the furthest path back until all meet
                     furthest = max(alive)
                     alive.remove(furthest)
-                    alive.add(max(base, furthest - len(last[furthest])) if furthest > base else base)
-                meeting, committed = alive.pop(), []
-                at = meeting
-                while at > base:
-                    committed.append(last[at])
-                    at -= len(last[at])
-                yield from reversed(committed)
+                    alive.add(furthest - len(last[furthest]))
+                meeting = alive.pop()
+                yield from self.committed(last, base, meeting)
                 last = {at: piece for at, piece in last.items() if at >= meeting}
                 base = meeting
 
+    @staticmethod
+    def committed(last: dict[int, str], base: int, end: int) -> list[str]:
+        """The best path's pieces from one boundary to another."""
+        path = []
+        while end > base:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
     def part_ids(self, part: str) -> bytes:
+        """The ids of a part. It is cut where no piece holds both neighbours, such as at most commas."""
+        cuts = [at for at, pair in enumerate(zip(part, part[1:]), 1) if pair not in self.neighbours]
+        if not cuts:
+            return self.searched(part)
+        found = []
+        for start, end in zip([0, *cuts], [*cuts, len(part)], strict=True):
+            piece = part[start:end]
+            ids = self.parts.get(piece)
+            if ids is None:
+                ids = self.searched(piece)
+                if len(piece) <= 4 * self.longest:
+                    self.parts[piece] = ids
+            found.append(ids)
+        return b"".join(found)
+
+    def searched(self, part: str) -> bytes:
         ids = array("i")
         for piece in self.stream(part):
             number = self.pieces.get(piece)
