@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from quotestar.schemas import BAR_SYMBOL_WIDTH, PRICE_FIELDS, PRICE_SQL
 
-# Accepted text shapes. Prices: optional sign, digits, optional point and digits.
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Accepted text shapes, to the very end: \z, unlike $, allows no final line break. Prices: optional sign, digits, optional point and digits.
+PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Dates: yyyy-MM-dd, optionally followed by a midnight time.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 # Volumes: a whole number, optionally written with a zero fraction.
-VOLUME_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+VOLUME_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 MAX_INTEGER_DIGITS = 10
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar.functions.calendar import week_start
@@ -36,16 +36,26 @@ def with_previous(fact: DataFrame, sym: str = "stock_symbol") -> DataFrame:
 
 def daily_returns(fact: DataFrame, sym: str = "stock_symbol") -> DataFrame:
     """Close-to-close simple and log return of every bar that has a previous bar."""
-    prev = with_previous(fact, sym).where(F.col("prev_date").isNotNull())
+    return with_returns(fact, sym).where(F.col("prev_date").isNotNull())
+
+
+def with_returns(fact: DataFrame, sym: str) -> DataFrame:
+    """Every bar with its simple and log return, null for a symbol's first bar."""
     ratio = _ratio(F.col("close_price"), F.col("prev_close"))
-    simple = ratio - 1
-    return prev.select(
+    return with_previous(fact, sym).select(
         sym, "calendar_date", "prev_date", "close_price", "prev_close",
-        simple.alias("simple_return"),
-        F.when(simple.isNotNull() & (ratio > 0), F.ln(ratio)).alias("log_return"),
+        (ratio - 1).alias("simple_return"),
+        F.when(ratio > 0, F.ln(ratio)).alias("log_return"),
     )
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows where both are set; NULL when either doesn't vary."""
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+
 def roll_up(fact: DataFrame, sym: str, period: list) -> DataFrame:
     """OHLCV bars per symbol and period: first open, last close (even if NULL), extremes, sums."""
     first = F.min(F.struct("calendar_date", "open_price"))
@@ -77,8 +87,7 @@ def moving_average(fact: DataFrame, bars: int = 20) -> DataFrame:
 
 
 def rolling_volatility(fact: DataFrame, bars: int = 20) -> DataFrame:
-    r = daily_returns(fact).select("stock_symbol", "calendar_date", "log_return")
-    series = fact.select("stock_symbol", "calendar_date").join(r, ["stock_symbol", "calendar_date"], "left")
+    series = with_returns(fact, "stock_symbol")
     w = _series_window("stock_symbol").rowsBetween(-(bars - 1), 0)
     ok = (F.count(F.lit(1)).over(w) >= bars) & (F.count("log_return").over(w) >= 2)
     return series.select(
@@ -123,6 +132,40 @@ def sector_equal_weight_return(returns: DataFrame, stock_dim: DataFrame) -> Data
         F.avg("simple_return").alias("mean_return"), F.count(F.lit(1)).alias("stocks"))
 
 
+def sector_relative_strength(returns: DataFrame, stock_dim: DataFrame) -> DataFrame:
+    """Each stock's return next to the equal-weight return of its sector on the day.
+
+    A group holds one sector's stocks on one day, so it is bounded by the number of listed stocks.
+    """
+    r = sector_of(returns.where(F.col("simple_return").isNotNull()), stock_dim)
+    mean = F.avg("simple_return").over(Window.partitionBy("sector", "calendar_date"))
+    return r.select("stock_symbol", "calendar_date", "sector", "simple_return", mean.alias("sector_return"),
+                    (F.col("simple_return") - mean).alias("relative_return"))
+
+
+def period_returns(bars: DataFrame) -> DataFrame:
+    """Total return of each symbol up to its latest bar, over the usual periods of a dashboard.
+
+    ``bars`` hold one row per symbol and trade date. Those without a positive, finite adjusted close
+    are left out. A period starts at the last bar on or before its first day.
+    """
+    price = F.col("adj_close")
+    bars = bars.where((price > 0) & (price < float("inf"))).select("symbol", "trade_date", "adj_close")
+    last = F.max("trade_date").over(Window.partitionBy("symbol"))
+    starts = {
+        "return_1w": F.date_sub("as_of_date", 7),
+        "return_1m": F.add_months("as_of_date", -1),
+        "return_3m": F.add_months("as_of_date", -3),
+        "return_1y": F.add_months("as_of_date", -12),
+        "return_ytd": F.date_sub(F.trunc("as_of_date", "year"), 1),
+    }
+    bar = F.struct("trade_date", "adj_close")
+    found = bars.withColumn("as_of_date", last).groupBy("symbol", "as_of_date").agg(
+        F.max(bar)["adj_close"].alias("adj_close"),
+        *(F.max(F.when(F.col("trade_date") <= start, bar))["adj_close"].alias(name) for name, start in starts.items()))
+    return found.select("symbol", "as_of_date", "adj_close", *((price / F.col(name) - 1).alias(name) for name in starts))
+
+
 def top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
     """The k largest absolute returns per date; the rank filter runs as a per-task top-k first."""
     w = Window.partitionBy("calendar_date").orderBy(
@@ -145,7 +188,7 @@ def beta_to_index(stock_returns: DataFrame, index_returns: DataFrame, index_symb
     return (
         pairs.groupBy("stock_symbol")
         .agg(F.count(F.lit(1)).alias("pairs"), F.covar_samp("rs", "ri").alias("_cov"),
-             F.var_samp("ri").alias("_var"), F.corr("rs", "ri").alias("correlation"))
+             F.var_samp("ri").alias("_var"), correlation(F.col("rs"), F.col("ri")).alias("correlation"))
         .where(F.col("pairs") >= min_pairs)
         .select("stock_symbol", F.lit(index_symbol).alias("index_symbol"), "pairs",
                 F.try_divide("_cov", "_var").alias("beta"), "correlation")
@@ -165,7 +208,7 @@ def return_correlations(index_returns: DataFrame, symbols: list[str], min_pairs:
         for b in symbols[i + 1:]:
             both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
             aggs += [F.sum(both.cast("long")).alias(f"n_{i}_{symbols.index(b)}"),
-                     F.corr(F.col(f"`{a}`"), F.col(f"`{b}`")).alias(f"c_{i}_{symbols.index(b)}")]
+                     correlation(F.col(f"`{a}`"), F.col(f"`{b}`")).alias(f"c_{i}_{symbols.index(b)}")]
     if not aggs:
         return index_returns.sparkSession.createDataFrame(
             [], "index_a string, index_b string, pairs bigint, correlation double")
@@ -280,24 +323,25 @@ def advance_decline(returns: DataFrame) -> DataFrame:
     return daily.withColumn("ad_line", F.sum(F.col("advancers") - F.col("decliners")).over(w))
 
 
-def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
+def ewma_volatility(returns: DataFrame, decay: float = 0.94, block: int = 1000) -> DataFrame:
     """sqrt of v_k = decay * v_(k-1) + (1 - decay) * r_k^2, v_1 = r_1^2, per symbol in date order.
 
-    The recursion is sequential within a symbol, so each symbol's series (bounded by trading
-    days) is handed to pandas as one Arrow batch; symbols run in parallel.
+    Unrolled, v_k is a sum of squares weighted by powers of the decay. The sum runs within blocks
+    of a symbol's bars, where those powers stay in a double's range, and carries over what the
+    block before has left. What still earlier blocks would add is far below a double's precision.
     """
+    if decay**block > 1e-20:
+        raise ValueError("the block is too short for this decay")
     r = returns.where(F.col("simple_return").isNotNull()).select("stock_symbol", "calendar_date", "simple_return")
-
-    def recurse(pdf):
-        import numpy as np
-
-        pdf = pdf.sort_values("calendar_date")
-        # adjust=False is exactly the recursion, seeded with the first squared return.
-        v = (pdf["simple_return"].astype("float64") ** 2).ewm(alpha=1.0 - decay, adjust=False).mean()
-        return pdf.assign(ewma_vol=np.sqrt(v.to_numpy()))[["stock_symbol", "calendar_date", "ewma_vol"]]
-
-    return r.groupBy("stock_symbol").applyInPandas(
-        recurse, "stock_symbol string, calendar_date date, ewma_vol double")
+    at = F.row_number().over(_series_window("stock_symbol")) - 1
+    r = r.withColumn("at", at).withColumns({"block": F.floor(F.col("at") / block), "step": F.col("at") % block})
+    square = F.col("simple_return") ** 2 * F.when(F.col("at") == 0, 1.0).otherwise(1.0 - decay)
+    within = Window.partitionBy("stock_symbol", "block").orderBy("step")
+    own = F.sum(square * F.pow(F.lit(decay), -F.col("step"))).over(within) * F.pow(F.lit(decay), F.col("step"))
+    before = Window.partitionBy("stock_symbol").orderBy("block").rangeBetween(-1, -1)
+    carried = F.coalesce(F.max_by("own", "step").over(before), F.lit(0.0)) * F.pow(F.lit(decay), F.col("step") + 1)
+    return r.withColumn("own", own).select(
+        "stock_symbol", "calendar_date", F.sqrt(F.col("own") + carried).alias("ewma_vol"))
 
 
 def return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:

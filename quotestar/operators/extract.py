@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +71,14 @@ def extract_weeks(archive: DataFrame, members: DataFrame, run_dates: list[dt.dat
     """
     if days_back != 7:
         raise ValueError("the one-pass extract needs tiling weekly windows")
+    weekdays = sorted({day.weekday() for day in run_dates})
+    if len(weekdays) > 1:  # windows tile only among run dates of one weekday
+        alike = [[day for day in run_dates if day.weekday() == weekday] for weekday in weekdays]
+        return reduce(DataFrame.unionByName, [extract_weeks(archive, members, days) for days in alike])
     first, last = min(run_dates), max(run_dates)
     lo, _ = batch_bounds(first, days_back)
     bars = archive.where((F.col("trade_date") >= F.lit(lo)) & (F.col("trade_date") < F.lit(last)))
-    bars = bars.withColumn("run_date", F.next_day("trade_date", "Sun"))
+    bars = bars.withColumn("run_date", F.next_day("trade_date", f"{first:%a}"))
     bars = bars.where(F.col("run_date").isin(run_dates))
     bars = bars.where(F.col("fetched_at") < F.col("run_date").cast("timestamp_ntz"))
     latest = pick_first(bars, ["symbol", "trade_date"], ARCHIVE_ORDER)

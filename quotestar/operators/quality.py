@@ -116,10 +116,10 @@ def adjustment_changes(archive: DataFrame, tolerance: float = 0.001, split_ratio
         F.col("ratio").isNotNull() & ~F.isnan("ratio"))
     w = Window.partitionBy("symbol").orderBy("trade_date")
     with_prev = defined.withColumn("prev_ratio", F.lag("ratio").over(w))
-    change = F.col("ratio") / F.col("prev_ratio")
+    change = F.try_divide("ratio", "prev_ratio")  # null after a ratio of zero
     return with_prev.where(F.col("prev_ratio").isNotNull() & (F.abs(change - 1) > tolerance)).select(
         "symbol", "trade_date", "prev_ratio", "ratio",
-        F.when((change >= split_ratio) | (change <= 1 / split_ratio), F.lit("split"))
+        F.when((change >= split_ratio) | (change <= F.lit(1 / split_ratio)), F.lit("split"))
         .otherwise(F.lit("dividend")).alias("event"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestar.operators import analytics as an
 from quotestar.operators import models
+from quotestar.operators.extract import latest_archive_bars
 from quotestar.plans.star_jobs import incremental_views
 from quotestar.session import apply_conf
 from quotestar.sources import tables as src
@@ -29,6 +30,17 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _returns(spark, data_dir)
 
 
+def sector_relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily return relative to its sector's."""
+    views = incremental_views(spark, data_dir)
+    return an.sector_relative_strength(an.daily_returns(views["stock_fact"]), views["stock_dimension"])
+
+
+def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived symbol's total return over a week, month, quarter, year and year to date."""
+    return an.period_returns(latest_archive_bars(src.quote_archive(spark, data_dir)))
+
+
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.weekly_bars(_stock(spark, data_dir))
 

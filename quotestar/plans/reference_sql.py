@@ -450,7 +450,8 @@ ROLLING_VOLATILITY_SQL = _with(*_RETURNS, select="""
 SELECT s.stock_symbol, s.calendar_date,
        CASE WHEN count(*) OVER w >= 20 AND count(r.log_return) OVER w >= 2
             THEN stddev_samp(r.log_return) OVER w * sqrt(252) END AS vol_20
-FROM series s LEFT JOIN returns r USING (stock_symbol, calendar_date)
+FROM series s LEFT JOIN returns r
+  ON s.stock_symbol IS NOT DISTINCT FROM r.stock_symbol AND s.calendar_date = r.calendar_date
 WINDOW w AS (PARTITION BY s.stock_symbol ORDER BY s.calendar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)""")
 
 SECTOR_DAILY_VOLUME_SQL = _with(*_SERIES, LOOKUPS_CTE, select="""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,6 +203,25 @@ def seed_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run date's bar and lookup files into staging; read all four tables by name."""
+    wh = new_warehouse(spark, "staging")
+    wh.ensure_staging()
+    company, indices = (
+        csv_files.through_files(table, wh.path("landing", name))
+        for name, table in (("company_info", src.company_info(spark, data_dir)),
+                            ("indices_info", src.indices_info(spark, data_dir))))
+    wh.stage(src.bar_lines(spark, data_dir), company, indices)
+    columns = ["run_date", "symbol", "trade_date", *PRICE_FIELDS, "volume", "name", "sector", "industry", "description"]
+    tables = []
+    for name in ("stock_data_staging", "index_data_staging", "company_info_staging", "indices_info_staging"):
+        rows = spark.table(f"staging_{wh.database}.{name}")
+        kept = [c for c in columns if c in rows.columns]
+        tables.append(rows.select(F.lit(name).alias("table_name"), *kept))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return stacked.select("table_name", *columns)
+
+
 def extract_week_bars(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Extract one run date's watchlist bars, land them as CSV, and return the extract."""
     apply_conf(spark)
@@ -214,10 +234,11 @@ def extract_week_bars(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
 
 def land_extract(spark: SparkSession, bars: DataFrame, members: DataFrame, root: str, run_date: dt.date) -> None:
     """Land one run date's extract: a CSV per watchlist and kind (header-only when empty)."""
-    active = active_members(members, run_date)
+    day = F.lit(run_date).alias("run_date")
+    active = active_members(members, run_date).select("kind", "watchlist_id", day)
     for kind in ("stock", "index"):
-        wls = [r.watchlist_id for r in active.where(F.col("kind") == kind).select("watchlist_id").distinct().collect()]
-        csv_files.land_batch(spark, bars.where(F.col("kind") == kind), root, kind, run_date, wls)
+        of_kind = F.col("kind") == kind
+        csv_files.land_bars(spark, bars.where(of_kind).select("*", day), root, kind, active.where(of_kind))
 
 
 def lookups_as_of(table: DataFrame, run_date: dt.date) -> DataFrame:
@@ -262,13 +283,10 @@ def run_elt(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[d
     company, indices = src.company_info(spark, data_dir), src.indices_info(spark, data_dir)
     landing = wh.path("landing")
     bars = extract_weeks(archive, members, run_dates).checkpoint()
-    # Every run date lands in one write per kind; the (run date, watchlist) pairs that should
-    # have a file are one small row each.
-    active = active_members_at(members, run_dates).select("kind", "run_date", "watchlist_id").distinct()
-    expected = active.collect()
+    active = active_members_at(members, run_dates)
     for kind in ("stock", "index"):
-        pairs = [(r.run_date, int(r.watchlist_id)) for r in expected if r.kind == kind]
-        csv_files.land_batches(spark, bars.where(F.col("kind") == kind), landing, kind, pairs)
+        of_kind = F.col("kind") == kind
+        csv_files.land_bars(spark, bars.where(of_kind), landing, kind, active.where(of_kind))
     lines = None
     for kind in ("stock", "index"):
         k = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", kind).where(F.col("run_date").isin(run_dates))

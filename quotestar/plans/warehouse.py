@@ -53,9 +53,10 @@ BAR_STAGING = {"stock": "stock_data_staging", "index": "index_data_staging"}
 # Tables written by one routed write of the landed lines (route value -> table).
 ROUTES = {**BAR_STAGING, "quarantine": "quarantine"}
 LOOKUP_STAGING = {"company": "company_info_staging", "index": "indices_info_staging"}
+# ``has_lines``: whether bar files landed on the run date, or lookup files only.
+MARKER_DDL = "run_date DATE, batch STRING, committed_at TIMESTAMP, has_lines BOOLEAN"
 FACTS = {"stock": "stock_price_fact", "index": "market_index_fact"}
 STAGED_BAR_COLUMNS = ["file_name", "landed_at", "line_no", *TYPED_BAR_COLUMNS]
-FACT_LINEAGE = ["calendar_date", "loaded_run_date", "adj_close"]
 # Incremental facts also keep the bar's date, the run date it came from and its adjusted close,
 # partitioned by trade month (yyyyMM) so a load rewrites only the months it touches.
 FACT_STORE_DDL = {
@@ -97,11 +98,30 @@ class Warehouse:
 
     # ------------------------------------------------------------------ DDL (catalog tables)
     def ensure_staging(self) -> None:
-        """Register the four staging tables (idempotent)."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS staging_{self.database}")
+        """Register the four staging tables if absent, each under its name as a view.
+
+        Such a view shows the rows of each run date's batch in force. All batches, superseded and
+        unfinished ones too, lie in the table ``<name>_batches`` behind it.
+        """
+        database = f"staging_{self.database}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self._create_table(f"{database}.committed", MARKER_DDL, self.staging_path("_batches"), None)
         for name, ddl in STAGING_DDL.items():
-            self._create_table(f"staging_{self.database}.{name}", ddl + ", batch STRING",
-                               self.staging_path(name), "batch")
+            self._create_table(f"{database}.{name}_batches", ddl + ", batch STRING", self.staging_path(name), "batch")
+            columns = ", ".join(column.split()[0] for column in ddl.replace("(20,10)", "").split(", "))
+            self.spark.sql(f"""
+                CREATE OR REPLACE VIEW {database}.{name} AS
+                SELECT {columns} FROM {database}.{name}_batches
+                LEFT SEMI JOIN (SELECT run_date, max_by(batch, committed_at) AS batch
+                                FROM {database}.committed GROUP BY run_date) USING (run_date, batch)""")
+
+    def refresh_staging(self) -> None:
+        """Make newly written batches known to the catalog."""
+        database = f"staging_{self.database}"
+        if self.spark.catalog.databaseExists(database):
+            for name in (name for name in STAGING_DDL if self._exists(self.staging_path(name))):
+                self.spark.sql(f"ALTER TABLE {database}.{name}_batches RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(f"{database}.committed")
 
     def ensure_star(self) -> None:
         """Create the namespace and the five star tables if absent."""
@@ -116,7 +136,7 @@ class Warehouse:
     # ------------------------------------------------------------------ staging
     def markers(self) -> DataFrame:
         """The commit marker in force per run date: the latest committed batch."""
-        marks = self._read(self.staging_path("_batches"), "run_date DATE, batch STRING, committed_at TIMESTAMP")
+        marks = self._read(self.staging_path("_batches"), MARKER_DDL)
         return pick_first(marks, ["run_date"], [("committed_at", "desc"), ("batch", "asc")])
 
     def _in_force(self, run_dates: Iterable[dt.date] | None) -> list:
@@ -124,7 +144,7 @@ class Warehouse:
         if run_dates is not None:
             marks = marks.where(F.col("run_date").isin(list(run_dates)))
         # One row per run date (about 52 a year): small enough to plan with.
-        return marks.select("run_date", "batch").collect()
+        return marks.select("run_date", "batch", "has_lines").collect()
 
     def staged(self, table: str, run_dates: Iterable[dt.date] | None = None) -> DataFrame:
         """Rows of a staging table from committed batches only.
@@ -136,9 +156,8 @@ class Warehouse:
         pairs = self._in_force(run_dates)
         tokens = sorted({p.batch for p in pairs})
         rows = self._read(self.staging_path(table), ddl).where(F.col("batch").isin(tokens))
-        if len(tokens) > 1:
-            keep = self.spark.createDataFrame(pairs, "run_date DATE, batch STRING")
-            rows = rows.join(F.broadcast(keep), ["run_date", "batch"], "left_semi")
+        keep = self.spark.createDataFrame([(p.run_date, p.batch) for p in pairs], "run_date DATE, batch STRING")
+        rows = rows.join(F.broadcast(keep), ["run_date", "batch"], "left_semi")
         return rows.drop("batch")
 
     def stage(
@@ -151,12 +170,16 @@ class Warehouse:
         """Stage one batch holding some run dates: bars strictly, lookups unchanged, marker last.
 
         ``lines`` are landed bar lines (with ``kind``); ``run_dates`` defaults to every run
-        date of the lines. Rejected landings go to quarantine with line numbers and reasons.
+        date of the lines or the lookups. Rejected landings go to quarantine with line numbers and reasons.
         Restaging a run date later writes a new batch whose marker supersedes the old one.
         Returns the batch token.
         """
+        landed = set(run_dates or [])
         if run_dates is None:
-            run_dates = [r.run_date for r in lines.select("run_date").distinct().collect()]
+            landed, *others = (
+                {r.run_date for r in table.select("run_date").distinct().collect()}
+                for table in (lines, company_info, indices_info))
+            run_dates = landed.union(*others)
         run_dates = sorted(run_dates)
         token = uuid.uuid4().hex
         lines = lines.where(F.col("run_date").isin(run_dates))
@@ -173,8 +196,9 @@ class Warehouse:
             self._write_batch(lookups[kind].where(F.col("run_date").isin(run_dates)), table, token)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marker = self.spark.createDataFrame(
-            [(r, token, now) for r in run_dates], "run_date DATE, batch STRING, committed_at TIMESTAMP")
+            [(r, token, now, r in landed) for r in run_dates], MARKER_DDL)
         marker.coalesce(1).write.mode("append").parquet(self.staging_path("_batches"))
+        self.refresh_staging()
         return token
 
     def _write_batch(self, rows: DataFrame, table: str, token: str) -> None:
@@ -185,7 +209,7 @@ class Warehouse:
         ddl = ("kind STRING, file_name STRING, landed_at TIMESTAMP_NTZ, line_no INT, reject_reason STRING, "
                "run_date DATE, batch STRING")
         pairs = self._in_force(run_dates)
-        keep = self.spark.createDataFrame(pairs, "run_date DATE, batch STRING")
+        keep = self.spark.createDataFrame([(p.run_date, p.batch) for p in pairs], "run_date DATE, batch STRING")
         return (self._read(self.staging_path("quarantine"), ddl)
                 .join(F.broadcast(keep), ["run_date", "batch"], "left_semi").drop("batch"))
 
@@ -229,16 +253,19 @@ class Warehouse:
 
         Equal to loading the run dates one by one in ascending order; safe to repeat.
         """
-        run_dates = sorted(run_dates) if run_dates is not None else None
-        bars = self.staged_bars(run_dates)
         if run_dates is None:
-            run_dates = sorted(r.run_date for r in self._in_force(None))
+            run_dates = [r.run_date for r in self._in_force(None) if r.has_lines]
+        run_dates = sorted(run_dates)
+        bars = self.staged_bars(run_dates)
+        earlier = sorted(set(self.loaded_run_dates()) - set(run_dates))
+        before = self.staged_bars(earlier) if earlier else bars.limit(0)
         self.ensure_star()
         self._upsert_dates(bars)
         self._upsert_lookups(run_dates)
         dates = self.spark.read.parquet(self.path(self.database, "_date_arrivals"))
         for kind in FACTS:
-            self._upsert_fact(kind, bars.where(F.col("kind") == kind), dates)
+            of_kind = F.col("kind") == kind
+            self._upsert_fact(kind, run_dates, bars.where(of_kind), before.where(of_kind), dates)
         log = self.spark.createDataFrame([(r,) for r in run_dates], "run_date DATE")
         log.coalesce(1).write.mode("append").parquet(self.path(self.database, "_loads"))
         self.refresh()
@@ -249,7 +276,9 @@ class Warehouse:
         new = inc.new_date_keys(inc.first_arrivals(bars), existing)
         new = new.select("date_key", "calendar_date", "first_run_date").checkpoint()
         new.write.mode("append").parquet(arrivals_path)
-        calendar_parts(new).select(*DATE_DIMENSION_COLUMNS).write.mode("append").parquet(
+        # The dimension follows from the arrivals, so a load that stopped in between loses no date.
+        arrivals = self.spark.read.parquet(arrivals_path)
+        calendar_parts(arrivals).select(*DATE_DIMENSION_COLUMNS).write.mode("overwrite").parquet(
             self.star_path("date_dimension"))
 
     def loaded_run_dates(self) -> list[dt.date]:
@@ -277,24 +306,24 @@ class Warehouse:
                 name = "market_index_dimension"
             dim.write.mode("overwrite").parquet(self.star_path(name))
 
-    def _upsert_fact(self, kind: str, bars: DataFrame, dates: DataFrame) -> None:
-        """Merge new bar versions into the touched trade months of a fact."""
+    def _upsert_fact(self, kind: str, run_dates: list[dt.date], bars: DataFrame, before: DataFrame,
+                     dates: DataFrame) -> None:
+        """Rebuild the trade months of a fact that a load touches, from staging.
+
+        ``bars`` are those of ``run_dates``, ``before`` those of run dates loaded earlier. A month is
+        touched if it gets a bar, or if it holds one of an earlier load of the same run dates. The
+        fact itself keeps one version per bar, so it can't tell which one a dropped bar had replaced.
+        """
         path = self.star_path(FACTS[kind])
         sym = symbol_column(kind)
-        incoming = inc.latest_bars(bars)
-        months = incoming.select(_month(F.col("trade_date")).alias("trade_month")).distinct()
-        reloaded = bars.select(F.col("run_date").alias("loaded_run_date")).distinct()
-        candidates = incoming
+        month = _month(F.col("trade_date")).alias("trade_month")
+        months, old = bars.select(month).distinct(), None
         if self._exists(path):
-            old = (self._read(path, FACT_STORE_DDL[kind])
-                   .join(months, "trade_month", "left_semi")
-                   .join(reloaded, "loaded_run_date", "left_anti"))
-            old = old.select(
-                F.col(sym).alias("symbol"), F.col("calendar_date").alias("trade_date"),
-                F.col("loaded_run_date").alias("run_date"), F.col("open_price").alias("open"),
-                F.col("high_price").alias("high"), F.col("low_price").alias("low"),
-                F.col("close_price").alias("close"), "adj_close", "volume")
-            candidates = inc.latest_bars(incoming.unionByName(old))
+            old = self._read(path, FACT_STORE_DDL[kind])
+            months = months.union(old.where(F.col("loaded_run_date").isin(run_dates)).select("trade_month")).distinct()
+        months = months.checkpoint()
+        versions = bars.unionByName(before).withColumn("trade_month", month)
+        candidates = inc.latest_bars(versions.join(F.broadcast(months), "trade_month", "left_semi").drop("trade_month"))
         keyed = candidates.join(F.broadcast(dates.select("date_key", F.col("calendar_date").alias("trade_date"))),
                                 "trade_date")
         fact = keyed.select(
@@ -304,7 +333,11 @@ class Warehouse:
             F.col("run_date").alias("loaded_run_date"), "adj_close",
             _month(F.col("trade_date")).alias("trade_month"),
         ).checkpoint()
-        write_clustered(fact, path, sym, partition_by=["trade_month"], mode="overwrite")
+        emptied = months.where("trade_month is not null").join(fact.select("trade_month"), "trade_month", "left_anti")
+        whole = old is not None and not emptied.isEmpty()
+        if whole:  # replacing partitions can't remove one, so the fact is written anew
+            fact = old.join(F.broadcast(months), "trade_month", "left_anti").select(fact.columns).union(fact).checkpoint()
+        write_clustered(fact, path, sym, partition_by=["trade_month"], whole=whole)
 
     def fact(self, kind: str) -> DataFrame:
         """A fact's published columns plus calendar_date."""
@@ -324,18 +357,21 @@ def write_clustered(
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
     files_per_partition: int | None = None,
+    whole: bool = False,
 ) -> None:
     """Write a fact laid out like DISTKEY(date_key) SORTKEY(date_key, symbol).
 
     Rows are range-partitioned on date_key (so each file holds a contiguous key range and
     Parquet min/max statistics skip files on date filters) and sorted within files by
-    (date_key, symbol). With ``partition_by`` only the partitions present are replaced.
+    (date_key, symbol). With ``partition_by`` only the partitions present are replaced, unless
+    ``whole`` asks for all. The partition columns lead the sort, as the writer would otherwise
+    sort by them alone.
     """
     n = files_per_partition or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = fact.repartitionByRange(n, "date_key").sortWithinPartitions("date_key", symbol)
+    laid = fact.repartitionByRange(n, "date_key").sortWithinPartitions(*(partition_by or []), "date_key", symbol)
     writer = laid.write.mode(mode)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
