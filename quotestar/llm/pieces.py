@@ -27,8 +27,9 @@ from quotestar.llm.workers import ship_library
 # Pieces hold spaces at their start only, and none holds a line feed: whatever stands before such
 # a place is encoded alike in every text.
 PART = re.compile("\n| *[^ \n]+| +")
-# Encoded parts that a worker remembers before it starts afresh: bounds its memory.
-REMEMBERED = 1_000_000
+# Encoded parts that a worker remembers, which bounds its memory. It keeps the first ones it meets:
+# common words come early, and those that come later are mostly rare.
+REMEMBERED = 300_000
 
 
 def read_vocabulary(model_file: str) -> tuple[dict[str, int], dict[int, bytes]]:
@@ -144,11 +145,14 @@ class PieceEncoder:
             ids = self.parts.get(piece)
             if ids is None:
                 ids = self.searched(piece)
-                if len(piece) <= 4 * self.longest:
-                    self.parts[piece] = ids
+                self.remember(piece, ids)
             found.append(ids)
         return b"".join(found)
 
+    def remember(self, part: str, ids: bytes) -> None:
+        if len(self.parts) < REMEMBERED and len(part) <= 4 * self.longest:
+            self.parts[part] = ids
+
     def searched(self, part: str) -> bytes:
         ids = array("i")
         for piece in self.stream(part):
@@ -159,15 +163,12 @@ class PieceEncoder:
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
         known, found = self.parts, []
         for part in PART.findall(" " + text.replace("▁", " ")):
             ids = known.get(part)
             if ids is None:
                 ids = self.part_ids(part)
-                if len(part) <= 4 * self.longest:
-                    known[part] = ids
+                self.remember(part, ids)
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
