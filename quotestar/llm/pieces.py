@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from quotestar.llm.workers import ship_library
 
-# Pieces hold spaces at their start only, and none holds a line feed: whatever stands before such
-# a place is encoded alike in every text.
-PART = re.compile("\n| *[^ \n]+| +")
 # Encoded parts that a worker remembers, which bounds its memory. It keeps the first ones it meets:
 # common words come early, and those that come later are mostly rare.
 REMEMBERED = 300_000
+# Characters at a part's start whose best paths a worker remembers: many words start alike.
+START = 7
+NO_PIECE = -1
 
 
 def read_vocabulary(model_file: str) -> tuple[dict[str, int], dict[int, bytes]]:
@@ -53,21 +53,35 @@ def read_vocabulary(model_file: str) -> tuple[dict[str, int], dict[int, bytes]]:
 
 class PieceEncoder:
     def __init__(self, pieces: dict[str, int], texts: dict[int, bytes]):
-        self.texts = texts
+        self.texts, self.spellings = texts, None
         made = set(pieces.values())
         self.bytes = {text[0]: number for number, text in texts.items() if len(text) == 1 and number not in made}
         self.order = {piece: rank for rank, piece in enumerate(pieces)}
         self.longest = max(map(len, pieces))
         self.pieces = {piece: number for piece, number in pieces.items() if self.merged(piece) == [piece]}
+        self.names = {number: piece for piece, number in self.pieces.items()}
         lengths = defaultdict(set)
         for piece in self.pieces:
             lengths[piece[-3:]].add(len(piece))
         # By the last three characters, how long a piece may be; one or two are always tried.
         self.lengths = {ending: sorted(found | {1, 2}, reverse=True) for ending, found in lengths.items()}
-        self.neighbours = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.part = self.part_pattern()
+        self.pairs: dict[int, bool] = {}
+        self.starts: dict[str, list[int]] = {}
         self.parts: dict[str, bytes] = {}
 
+    def part_pattern(self) -> re.Pattern:
+        """Parts that are encoded alike in every text, as no piece reaches from one into the next.
+
+        Pieces hold spaces at their start only, and none holds a line feed. A part also ends between
+        a letter or digit and a mark that follows neither in any piece, such as a comma.
+        """
+        pairs = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
+        joined = {b for a, b in pairs if re.match(r"\w", a) and re.match(r"[^\w \n]", b)}
+        run = r"[^\w \n]*\w*"
+        more = f"(?:[{re.escape(''.join(sorted(joined)))}]{run})*" if joined else ""
+        return re.compile(rf"\n|(?!\Z) *{run}{more}")
+
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging neighbours, the best piece first."""
         parts = list(text)
@@ -80,101 +94,111 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def apart(self, before: str, piece: str) -> bool:
+    def apart(self, before: int, piece: int) -> bool:
         """Whether merging leaves two neighbouring pieces as they are."""
-        pair = (before, piece)
-        known = self.pairs.get(pair)
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[pair] = self.merged(before + piece) == [before, piece]
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        pair = [self.names[before], self.names[piece]]
+        known = self.pairs[before << 32 | piece] = self.merged("".join(pair)) == pair
         return known
 
-    def stream(self, text: str) -> Iterator[str]:
-        """The text's pieces, committed as soon as no later character can change them."""
-        pieces, pairs, lengths, longest = self.pieces, self.pairs, self.lengths, self.longest
-        last: dict[int, str] = {}  # the piece that ends at each remembered character
-        base, size = 0, len(text)
-        for end in range(1, size + 1):
+    def extend(self, text: str, last: list[int]) -> None:
+        """Continue the best paths to the end of ``text``.
+
+        ``last`` holds the piece that ends at each character boundary: NO_PIECE for a character
+        outside the vocabulary, which merges with nothing, and at the start of a text.
+        """
+        pieces, pairs, lengths = self.pieces, self.pairs, self.lengths
+        for end in range(len(last), len(text) + 1):
             for length in lengths.get(text[end - 3 if end > 2 else 0 : end], (2, 1)):
                 start = end - length
-                if start < base:
+                if start < 0:
                     continue
-                piece = text[start:end]
-                if length > 1 and piece not in pieces:
+                piece = pieces.get(text[start:end])
+                if piece is None:
                     continue
-                if start:
-                    before = last[start]
-                    apart = pairs.get((before, piece))
+                before = last[start]
+                if before != NO_PIECE:
+                    apart = pairs.get(before << 32 | piece)
                     if apart is None:
                         apart = self.apart(before, piece)
                     if not apart:
                         continue
-                last[end] = piece
+                last.append(piece)
                 break
-            if end == size:
-                yield from self.committed(last, base, end)
-            elif end % longest == 0:
-                alive = set(range(max(base, end - longest + 1), end + 1))
-                while len(alive) > 1:  # step the furthest path back until all meet
-                    furthest = max(alive)
-                    alive.remove(furthest)
-                    alive.add(furthest - len(last[furthest]))
-                meeting = alive.pop()
-                yield from self.committed(last, base, meeting)
-                last = {at: piece for at, piece in last.items() if at >= meeting}
-                base = meeting
-
-    @staticmethod
-    def committed(last: dict[int, str], base: int, end: int) -> list[str]:
-        """The best path's pieces from one boundary to another."""
-        path = []
-        while end > base:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def part_ids(self, part: str) -> bytes:
-        """The ids of a part. It is cut where no piece holds both neighbours, such as at most commas."""
-        cuts = [at for at, pair in enumerate(zip(part, part[1:]), 1) if pair not in self.neighbours]
-        if not cuts:
-            return self.searched(part)
-        found = []
-        for start, end in zip([0, *cuts], [*cuts, len(part)], strict=True):
-            piece = part[start:end]
-            ids = self.parts.get(piece)
-            if ids is None:
-                ids = self.searched(piece)
-                self.remember(piece, ids)
-            found.append(ids)
-        return b"".join(found)
-
-    def remember(self, part: str, ids: bytes) -> None:
-        if len(self.parts) < REMEMBERED and len(part) <= 4 * self.longest:
-            self.parts[part] = ids
-
-    def searched(self, part: str) -> bytes:
-        ids = array("i")
-        for piece in self.stream(part):
-            number = self.pieces.get(piece)
-            ids.extend([number] if number is not None else [self.bytes[byte] for byte in piece.encode()])
-        return ids.tobytes()
+            else:
+                last.append(NO_PIECE)
+
+    def stream(self, text: str) -> Iterator[list[int]]:
+        """The text's ids, committed as soon as no later character can change them."""
+        start = text[:START]
+        last = self.starts.get(start)
+        if last is None:
+            last = [NO_PIECE]
+            self.extend(start, last)
+            if len(self.starts) < REMEMBERED:
+                self.starts[start] = last
+        last, window, step = last.copy(), "", 4 * self.longest
+        for at in range(0, len(text), step):
+            window += text[at : at + step]
+            self.extend(window, last)
+            boundary = len(window) if at + step >= len(text) else self.meeting(last)
+            yield self.committed(window, last, boundary)
+            window, last = window[boundary:], last[boundary:]
+
+    def back(self, last: list[int], end: int) -> int:
+        """Where the piece that ends at a boundary starts."""
+        piece = last[end]
+        return end - (1 if piece == NO_PIECE else len(self.names[piece]))
+
+    def meeting(self, last: list[int]) -> int:
+        """The latest boundary that the best paths to all places where a later piece may start share."""
+        end = len(last) - 1
+        alive = set(range(max(0, end - self.longest + 1), end + 1))
+        while len(alive) > 1:  # step the furthest path back until all meet
+            furthest = max(alive)
+            alive.remove(furthest)
+            alive.add(self.back(last, furthest))
+        return alive.pop()
+
+    def committed(self, window: str, last: list[int], end: int) -> list[int]:
+        """The ids on the best path to a boundary."""
+        ids, names = [], self.names
+        while end:
+            piece = last[end]
+            if piece == NO_PIECE:
+                end -= 1
+                ids.extend(self.bytes[byte] for byte in reversed(window[end].encode()))
+            else:
+                ids.append(piece)
+                end -= len(names[piece])
+        ids.reverse()
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
         known, found = self.parts, []
-        for part in PART.findall(" " + text.replace("▁", " ")):
+        for part in self.part.findall(" " + text.replace("▁", " ")):
             ids = known.get(part)
             if ids is None:
-                ids = self.part_ids(part)
-                self.remember(part, ids)
+                ids = b"".join([array("i", some).tobytes() for some in self.stream(part)])
+                if len(known) < REMEMBERED and len(part) <= 4 * self.longest:
+                    known[part] = ids
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids spell, looked up for all lists at once."""
+        if self.spellings is None:
+            spelled = [self.texts.get(number) for number in range(max(self.texts) + 1)]
+            self.spellings = pa.array(spelled, pa.large_binary())
+        spelled = self.spellings.take(ids.values)
+        _, ends, data = spelled.buffers()
+        bounds = np.frombuffer(ends, np.int64)[ids.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
+        return pa.array([text.removeprefix(" ") for text in texts], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -218,7 +242,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model.value)
         for batch in batches:
-            texts = pa.array([encoder.decode(ids.as_py() or []) for ids in batch["ids"]], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], names=["doc_id", "ids", "text"])
+            columns = [batch["doc_id"], batch["ids"], encoder.decode(batch["ids"])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
