@@ -23,9 +23,8 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def orphan_keys(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
     """Each non-NULL fact key missing from the dimension, with its fact row count."""
-    dk = dim.select(F.col(dim_key or key).alias(key)).distinct()
-    return (fact.where(F.col(key).isNotNull()).join(dk, key, "left_anti")
-            .groupBy(key).agg(F.count(F.lit(1)).alias("row_count")))
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(dim.select(F.col(dim_key or key).alias(key)), key, "left_anti")
 
 
 def landed_file_inventory(lines: DataFrame) -> DataFrame:
@@ -153,6 +152,6 @@ def heavy_volume_symbols(archive: DataFrame, min_share: float = 0.01) -> DataFra
     """
     vol = archive.where(F.col("volume").isNotNull())
     per = vol.groupBy("symbol").agg(F.sum(F.col("volume").cast("double")).alias("v"))
-    total = F.sum("v").over(Window.partitionBy())
-    return (per.withColumn("share_estimate", F.col("v") / total)
+    total = per.agg(F.sum("v").alias("total"))  # one row, joined to every symbol
+    return (per.join(F.broadcast(total)).withColumn("share_estimate", F.try_divide("v", "total"))
             .where(F.col("share_estimate") >= min_share).select("symbol", "share_estimate"))

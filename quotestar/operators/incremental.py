@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotestar.functions.calendar import calendar_parts
 from quotestar.functions.ordering import pick_first
+from quotestar.operators.landing import staged_bars
 from quotestar.operators.star import number_dates
+from quotestar.schemas import DATE_DIMENSION_COLUMNS, symbol_column
 
 BAR_ORDER = [("run_date", "desc"), ("open", "asc"), ("high", "asc"), ("low", "asc"),
              ("close", "asc"), ("adj_close", "asc"), ("volume", "asc")]
@@ -31,6 +34,17 @@ def latest_bars(staged: DataFrame) -> DataFrame:
     return pick_first(bars, ["symbol", "trade_date"], BAR_ORDER)
 
 
+def price_series(lines: DataFrame, kind: str) -> DataFrame:
+    """The fact of one kind, but for its date keys, once every run date of ``lines`` is loaded.
+
+    ``lines`` are the landed lines of that kind only: bars of the other kind matter to date keys alone.
+    """
+    return latest_bars(staged_bars(lines)).select(
+        F.col("trade_date").alias("calendar_date"), F.col("symbol").alias(symbol_column(kind)),
+        F.col("open").alias("open_price"), F.col("close").alias("close_price"),
+        F.col("high").alias("high_price"), F.col("low").alias("low_price"), "volume")
+
+
 def latest_company(company_info: DataFrame) -> DataFrame:
     rows = company_info.select("symbol", "name", "sector", "industry", "run_date")
     return pick_first(rows, ["symbol"], COMPANY_ORDER)
@@ -80,21 +94,13 @@ def incremental_star(lines: DataFrame, company_info: DataFrame, indices_info: Da
     keys by (first run date, date), bars and lookups by the rules of this module. Lookups load
     only with a run date of the line tables.
     """
-    from quotestar.functions.calendar import calendar_parts
-    from quotestar.operators.landing import staged_bars
-    from quotestar.schemas import DATE_DIMENSION_COLUMNS
-
     staged = staged_bars(lines)
     run_dates = lines.select("run_date").distinct()
     dates = calendar_parts(new_date_keys(first_arrivals(staged))).select(*DATE_DIMENSION_COLUMNS)
-    keys = F.broadcast(dates.select("date_key", F.col("calendar_date").alias("trade_date")))
+    keys = F.broadcast(dates.select("date_key", "calendar_date"))
     out = {"date_dimension": dates}
-    for kind, sym in (("stock", "stock_symbol"), ("index", "index_symbol")):
-        bars = latest_bars(staged.where(F.col("kind") == kind)).join(keys, "trade_date")
-        out[f"{kind}_fact"] = bars.select(
-            "date_key", F.col("trade_date").alias("calendar_date"), F.col("symbol").alias(sym),
-            F.col("open").alias("open_price"), F.col("close").alias("close_price"),
-            F.col("high").alias("high_price"), F.col("low").alias("low_price"), "volume")
+    for kind in ("stock", "index"):
+        out[f"{kind}_fact"] = price_series(lines.where(F.col("kind") == kind), kind).join(keys, "calendar_date")
     comp = latest_company(company_info.join(F.broadcast(run_dates), "run_date", "left_semi"))
     out["stock_dimension"] = comp.select(F.col("symbol").alias("stock_symbol"), F.col("name").alias("company_name"),
                                          "industry", "sector")

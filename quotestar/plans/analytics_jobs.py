@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestar.operators import analytics as an
 from quotestar.operators import models
 from quotestar.operators.extract import latest_archive_bars
-from quotestar.plans.star_jobs import incremental_views
+from quotestar.plans.star_jobs import incremental_views, price_series
 from quotestar.session import apply_conf
 from quotestar.sources import tables as src
 
 DEFAULT_INDEX = "^AAD"
 
 
-def _stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental_views(spark, data_dir)["stock_fact"]
-
-
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.daily_returns(_stock(spark, data_dir))
+    return an.daily_returns(price_series(spark, data_dir))
 
 
 def _index_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.daily_returns(incremental_views(spark, data_dir)["index_fact"], "index_symbol")
+    return an.daily_returns(price_series(spark, data_dir, "index"), "index_symbol")
+
+
+def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental_views(spark, data_dir)["stock_dimension"]
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's daily return relative to its sector's."""
-    views = incremental_views(spark, data_dir)
-    return an.sector_relative_strength(an.daily_returns(views["stock_fact"]), views["stock_dimension"])
+    return an.sector_relative_strength(_returns(spark, data_dir), _companies(spark, data_dir))
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,33 +41,31 @@ def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.weekly_bars(_stock(spark, data_dir))
+    return an.weekly_bars(price_series(spark, data_dir))
 
 
 def monthly_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.monthly_bars(incremental_views(spark, data_dir)["index_fact"])
+    return an.monthly_bars(price_series(spark, data_dir, "index"))
 
 
 def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.moving_average(_stock(spark, data_dir))
+    return an.moving_average(price_series(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.rolling_volatility(_stock(spark, data_dir))
+    return an.rolling_volatility(price_series(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.max_drawdown(_stock(spark, data_dir))
+    return an.max_drawdown(price_series(spark, data_dir))
 
 
 def sector_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = incremental_views(spark, data_dir)
-    return an.sector_daily_volume(v["stock_fact"], v["stock_dimension"])
+    return an.sector_daily_volume(price_series(spark, data_dir), _companies(spark, data_dir))
 
 
 def sector_equal_weight_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = incremental_views(spark, data_dir)
-    return an.sector_equal_weight_return(an.daily_returns(v["stock_fact"]), v["stock_dimension"])
+    return an.sector_equal_weight_return(_returns(spark, data_dir), _companies(spark, data_dir))
 
 
 def top_movers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +73,7 @@ def top_movers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_beta_to_index(spark: SparkSession, data_dir: str, index_symbol: str = DEFAULT_INDEX) -> DataFrame:
-    v = incremental_views(spark, data_dir)
-    return an.beta_to_index(an.daily_returns(v["stock_fact"]), an.daily_returns(v["index_fact"], "index_symbol"),
-                            index_symbol)
+    return an.beta_to_index(_returns(spark, data_dir), _index_returns(spark, data_dir), index_symbol)
 
 
 def index_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +85,15 @@ def index_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_vwap_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.weekly_vwap(_stock(spark, data_dir))
+    return an.weekly_vwap(price_series(spark, data_dir))
 
 
 def opening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.opening_gaps(_stock(spark, data_dir))
+    return an.opening_gaps(price_series(spark, data_dir))
 
 
 def rolling_52_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.rolling_range(_stock(spark, data_dir))
+    return an.rolling_range(price_series(spark, data_dir))
 
 
 def advance_decline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +115,3 @@ def return_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
 def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
     return models.bad_tick_scores(src.bar_lines(spark, data_dir, "stock"), src.quote_archive(spark, data_dir))
-
-

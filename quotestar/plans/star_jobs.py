@@ -166,6 +166,12 @@ def incremental_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
                                 src.indices_info(spark, data_dir))
 
 
+def price_series(spark: SparkSession, data_dir: str, kind: str = "stock") -> DataFrame:
+    """One kind's bars as loaded, one version per symbol and date; reads that kind's lines only."""
+    apply_conf(spark)
+    return inc.price_series(src.bar_lines(spark, data_dir, kind), kind)
+
+
 def stock_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental stock fact with calendar parts and the company description."""
     v = incremental_views(spark, data_dir)

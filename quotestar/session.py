@@ -37,10 +37,6 @@ def apply_conf(spark: SparkSession) -> None:
         if key == "spark.sql.sources.partitionOverwriteMode":
             continue  # writes pass this as an option, so session behaviour is left alone
         spark.conf.set(key, value)
-    sc = spark.sparkContext
-    if sc.master.startswith("local") and spark.conf.get("spark.sql.files.maxPartitionNum", None) is None:
-        # On one machine, many small files would otherwise become one task each.
-        spark.conf.set("spark.sql.files.maxPartitionNum", str(4 * sc.defaultParallelism))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -6,27 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_TABLES = {"stock": "stock_data_lines", "index": "index_data_lines"}
-# A landed line is identified by its file, landing time and line number.
-LINE_IDENTITY = ["file_name", "landed_at", "line_no"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, identity: list[str]) -> DataFrame:
-    """Spread a scan over every core when it reads fewer splits than there are cores.
-
-    A Parquet row group is the smallest unit a scan splits into, so a table held in one or two
-    large row groups is read, and then typed line by line, by one or two tasks. Rows are hashed
-    on their ``identity`` columns: deterministic when a task is retried, with no sort, and even
-    when one file holds most lines. Large tables read as many splits and are returned
-    unchanged; only then would a shuffle be pure cost.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *identity) if df.rdd.getNumPartitions() < cores else df
-
-
 def quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_archive")
 
@@ -46,10 +31,7 @@ def indices_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_lines(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
     """Landed bar lines with a leading ``kind`` column; both kinds unless one is named."""
     kinds = [kind] if kind else ["stock", "index"]
-    frames = [
-        spread(read_table(spark, data_dir, LINE_TABLES[k]), LINE_IDENTITY).select(F.lit(k).alias("kind"), "*")
-        for k in kinds
-    ]
+    frames = [read_table(spark, data_dir, LINE_TABLES[k]).select(F.lit(k).alias("kind"), "*") for k in kinds]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
