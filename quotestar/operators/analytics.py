@@ -352,3 +352,23 @@ def return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.percentile_approx("simple_return", qs, accuracy).alias("_q"))
     names = ["p01", "p05", "p50", "p95", "p99"]
     return out.select("stock_symbol", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def watchlist_risk(returns: DataFrame, members: DataFrame) -> DataFrame:
+    """Volatility, one-day value at risk and expected shortfall (5%) of equal-weight watchlists.
+
+    ``members`` holds watchlist_id and symbol. A watchlist's return on a day is the mean over its
+    members; the window then sees one row per watchlist and day.
+    """
+    held = returns.where(F.col("simple_return").isNotNull()).join(
+        members.select("watchlist_id", F.col("symbol").alias("stock_symbol")).distinct(), "stock_symbol")
+    symbols = held.groupBy("watchlist_id").agg(F.count_distinct("stock_symbol").alias("symbols"))
+    daily = held.groupBy("watchlist_id", "calendar_date").agg(F.avg("simple_return").alias("r"))
+    watchlist = Window.partitionBy("watchlist_id")
+    ranked = daily.withColumns({"rank": F.row_number().over(watchlist.orderBy("r")),
+                                "worst": F.ceil(F.count(F.lit(1)).over(watchlist) / 20)})
+    tail = F.when(F.col("rank") <= F.col("worst"), F.col("r"))
+    risk = ranked.groupBy("watchlist_id").agg(
+        F.count(F.lit(1)).alias("days"), F.stddev_samp("r").alias("volatility"),
+        F.max(tail).alias("value_at_risk"), F.avg(tail).alias("expected_shortfall"))
+    return symbols.join(risk, "watchlist_id").select("watchlist_id", "symbols", *risk.columns[1:])

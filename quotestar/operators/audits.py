@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotestar.functions.casting import shortest_decimal
+from quotestar.functions.casting import cast_bar_text, shortest_decimal
 from quotestar.functions.symbols import active_members_at, normalise_symbol
-from quotestar.operators.landing import current_landings, landing_validity, latest_landing_per_file, typed_lines
+from quotestar.operators.incremental import latest_bars
+from quotestar.operators.landing import (
+    LINE_KEYS,
+    current_landings,
+    landing_validity,
+    latest_landing_per_file,
+    staged_bars,
+    typed_lines,
+)
 from quotestar.schemas import BAR_FIELDS
 
 
@@ -42,6 +50,53 @@ def landed_file_inventory(lines: DataFrame) -> DataFrame:
                     "invalid_lines", F.coalesce("is_current", F.lit(False)).alias("is_current")))
 
 
+def quarantined_landings(lines: DataFrame) -> DataFrame:
+    """The bad lines of every landing that staging rejects, with the fields at fault.
+
+    One bad line is enough to reject its landing. ``is_current`` tells whether the file still
+    waits for a good landing.
+    """
+    typed = cast_bar_text(lines.withColumn("line_text", line_text()), keep=[*LINE_KEYS, "line_text"])
+    # A reason names its field: "bad close", "symbol over 10 bytes".
+    fields = F.transform(F.split("reject_reason", "; "), lambda reason: F.regexp_replace(reason, "^bad | over .*", ""))
+    latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("latest"))
+    return typed.where(~F.col("valid")).join(latest, "file_name").select(
+        "file_name", "landed_at", "line_no", "kind", "watchlist_id", "run_date",
+        (F.col("landed_at") == F.col("latest")).alias("is_current"), F.array_join(fields, ",").alias("bad_fields"),
+        "line_text", "reject_reason")
+
+
+def load_reconciliation(lines: DataFrame) -> DataFrame:
+    """What became of every landed line, counted per kind and run date.
+
+    A line was replaced by a later landing of its file, rejected with its landing, staged without
+    a date, put in the fact, or absorbed by an equal or winning line. The windows see one row per
+    landing, not its lines.
+    """
+    typed = typed_lines(lines)
+    landings = typed.groupBy("kind", "run_date", "file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("invalid"),
+        F.count_if(F.col("trade_date").isNull()).alias("undated"))
+    landing = Window.partitionBy("file_name", "landed_at")
+    replaced = F.col("landed_at") < F.max("landed_at").over(Window.partitionBy("file_name"))
+    outcome = F.when(replaced, "replaced").when(F.sum("invalid").over(landing) > 0, "rejected").otherwise("staged")
+    landings = landings.withColumn("outcome", outcome)
+
+    def total(column, outcome):
+        return F.coalesce(F.sum(F.when(F.col("outcome") == outcome, F.col(column))), F.lit(0))
+
+    counts = landings.groupBy("kind", "run_date").agg(
+        F.sum("lines").alias("landed_lines"), total("lines", "replaced").alias("replaced_lines"),
+        total("lines", "rejected").alias("rejected_lines"), total("undated", "staged").alias("undated_lines"))
+    staged = staged_bars(lines)
+    facts = [latest_bars(staged.where(F.col("kind") == kind)).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("fact_rows")).withColumn("kind", F.lit(kind)) for kind in ("stock", "index")]
+    joined = counts.join(facts[0].unionByName(facts[1]), ["kind", "run_date"], "left").fillna(0, ["fact_rows"])
+    rest = F.expr("landed_lines - replaced_lines - rejected_lines - undated_lines - fact_rows")
+    return joined.withColumn("absorbed_lines", rest).select(
+        *counts.columns, "fact_rows", "absorbed_lines")
+
+
 def line_text(prefix: str = "") -> F.Column:
     """The eight bar fields joined by commas, NULL as empty."""
     return F.concat_ws(",", *[F.coalesce(F.col(f"{prefix}{c}"), F.lit("")) for c in BAR_FIELDS])

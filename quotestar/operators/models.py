@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar.operators.extract import latest_archive_bars
+from quotestar.operators.incremental import latest_bars
 from quotestar.operators.landing import current_landings, typed_lines
+from quotestar.session import checkpoint_root
 
 
-def return_profiles(returns: DataFrame, min_returns: int = 20) -> DataFrame:
+def return_profiles(returns: DataFrame) -> DataFrame:
     """Per stock: mean, volatility, skewness, kurtosis and share of up days of its returns."""
     r = returns.where(F.col("simple_return").isNotNull())
     prof = r.groupBy("stock_symbol").agg(
@@ -18,56 +23,68 @@ def return_profiles(returns: DataFrame, min_returns: int = 20) -> DataFrame:
         F.kurtosis("simple_return").alias("kurtosis"),
         F.avg((F.col("simple_return") > 0).cast("double")).alias("up_share"))
     feats = ["mean_return", "volatility", "skewness", "kurtosis", "up_share"]
-    return prof.where(F.col("n") >= min_returns).fillna(0.0, subset=feats)
+    return prof.fillna(0.0, subset=feats)
 
 
-def return_profile_clusters(returns: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def return_profile_clusters(returns: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50,
+                            min_returns: int = 20) -> DataFrame:
     """k-means (Lloyd iterations on the cluster) of standardised return profiles.
 
-    Output: stock_symbol, cluster, n and the profile features. Stocks with fewer than 20
-    returns are left out; k shrinks to the number of stocks when there are fewer.
+    Output: stock_symbol, cluster, n and the profile features. A stock with fewer than
+    ``min_returns`` returns has too short a profile to compare; its cluster is null. k shrinks to
+    the number of the others when there are fewer.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    prof = return_profiles(returns).cache()
     feats = ["mean_return", "volatility", "skewness", "kurtosis", "up_share"]
-    stocks = prof.count()
+    checkpoint_root(returns.sparkSession)
+    profiles = return_profiles(returns).checkpoint()
+    known = profiles.where(F.col("n") >= min_returns)
+    stocks = known.count()
+    none = F.lit(None).cast("int").alias("cluster")
+    short = profiles.where(F.col("n") < min_returns).select("stock_symbol", none, "n", *feats)
     if stocks == 0:
-        prof.unpersist()
-        return prof.withColumn("cluster", F.lit(None).cast("int")).select(
-            "stock_symbol", "cluster", "n", *feats)
+        return short
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(k=max(1, min(k, stocks)), seed=seed, maxIter=max_iter, featuresCol="_features",
-               predictionCol="cluster"),
+        KMeans(k=min(k, stocks), seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(prof)
-    out = model.transform(prof).select("stock_symbol", F.col("cluster").cast("int"), "n", *feats)
-    return out
+    clustered = pipeline.fit(known).transform(known)
+    return clustered.select("stock_symbol", F.col("cluster").cast("int"), "n", *feats).union(short)
 
 
-def bad_tick_scores(stock_lines: DataFrame, archive: DataFrame, suspect_z: float = 4.0) -> DataFrame:
-    """Score each valid current landed stock bar by how unusual its close is for the symbol.
+def bad_tick_scores(stock_lines: DataFrame, archive: DataFrame, suspect_z: float = 8.0,
+                    least_scale: float = 0.001) -> DataFrame:
+    """Score every dated close of the landings in force by how far it stands out of its symbol's series.
 
-    The model is learned from the archive: per symbol, the mean and standard deviation of its
-    daily log returns. A landed bar's log return against the archive's previous close is
-    standardised; ``score`` maps |z| to [0, 1) and ``suspect`` marks |z| above ``suspect_z``.
+    The series has one close per day: the landed one, or the archive's on days without a landed
+    bar. A bad tick jumps and comes back, so a close counts by the smaller of its log distances to
+    the closes before and after it, and by none if it lies between them. ``z_score`` is that
+    distance over the symbol's usual daily move (the median of the absolute log returns, as a
+    standard deviation, at least ``least_scale``); ``score`` maps it to [0, 1). A price of zero or
+    less scores 1. The first close of a symbol has nothing to be compared with and gets nulls.
     """
-    bars = latest_archive_bars(archive).where(~F.isnan("close") & (F.col("close") > 0))
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    hist = bars.select("symbol", "trade_date", "close", F.lag("close").over(w).alias("prev_close"))
-    hist = hist.withColumn("log_return", F.ln(F.col("close") / F.col("prev_close")))
-    model = hist.groupBy("symbol").agg(F.avg("log_return").alias("mu"), F.stddev_samp("log_return").alias("sigma"))
-    lines = typed_lines(current_landings(stock_lines)).where(
+    valid = typed_lines(current_landings(stock_lines)).where(
         F.col("valid") & F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("close").isNotNull())
-    scored = (lines.join(hist.select("symbol", "trade_date", "prev_close"), ["symbol", "trade_date"], "left")
-              .join(model, "symbol", "left"))
-    x = F.when(F.col("close") > 0, F.ln(F.col("close").cast("double") / F.col("prev_close")))
-    z = F.try_divide(x - F.col("mu"), F.col("sigma"))
-    return scored.withColumn("z_score", z).select(
-        "file_name", "landed_at", "line_no", "symbol", "trade_date", "close", "z_score",
-        (F.lit(1.0) - F.exp(-F.pow(F.col("z_score"), 2) / 2)).alias("score"),
-        F.coalesce(F.abs("z_score") > suspect_z, F.lit(False)).alias("suspect"))
+    lines = valid.withColumn("close", F.col("close").cast("double"))
+    landed = latest_bars(lines).select("symbol", "trade_date", "close", F.lit(0).alias("source"))
+    archived = latest_archive_bars(archive).select("symbol", "trade_date", "close", F.lit(1).alias("source"))
+    series = (landed.union(archived).where(~F.isnan("close") & (F.col("close") > 0))
+              .groupBy("symbol", "trade_date").agg(F.min_by("close", "source").alias("close")))
+    days = series.join(lines.select("symbol", "trade_date").distinct(), ["symbol", "trade_date"], "full_outer")
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    before = F.last("close", ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("close", ignorenulls=True).over(by_date.rowsBetween(1, Window.unboundedFollowing))
+    days = days.withColumns({"before": before, "after": after}).withColumn("move", F.abs(F.ln(F.expr("close / before"))))
+    usual = days.groupBy("symbol").agg((1.4826 * F.percentile_approx("move", 0.5)).alias("scale"))
+    days = days.join(usual, "symbol").select("symbol", "trade_date", "before", "after", "scale")
+
+    scored = lines.join(days, ["symbol", "trade_date"])
+    priced = F.col("close") > 0
+    rise, fall = (F.when(priced, F.ln(F.col("close") / F.col(name))) for name in ("before", "after"))
+    nearer = F.when(F.signum(rise) == F.signum(fall), F.least(F.abs(rise), F.abs(fall))).otherwise(0.0)
+    jump = F.when(F.col("after").isNull(), F.abs(rise)).when(rise.isNotNull(), nearer)
+    scored = scored.withColumn("z_score", jump / F.greatest("scale", F.lit(least_scale)))
+    score = F.when(~priced, 1.0).otherwise(F.col("z_score") / (1 + F.col("z_score")))
+    return scored.select(
+        "file_name", "landed_at", "line_no", "symbol", "trade_date", "close", "z_score", score.alias("score"),
+        F.coalesce(~priced | (F.col("z_score") > suspect_z), F.lit(False)).alias("suspect"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestar.operators import analytics as an
 from quotestar.operators import models
 from quotestar.operators.extract import latest_archive_bars
+from quotestar.operators.quality import current_watchlists
 from quotestar.plans.star_jobs import incremental_views, price_series
 from quotestar.session import apply_conf
 from quotestar.sources import tables as src
@@ -115,3 +116,9 @@ def return_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
 def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
     return models.bad_tick_scores(src.bar_lines(spark, data_dir, "stock"), src.quote_archive(spark, data_dir))
+
+
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of each watchlist's present stocks, held in equal weights over their whole history."""
+    stocks = current_watchlists(src.watchlist_members(spark, data_dir)).where("kind = 'stock'")
+    return an.watchlist_risk(_returns(spark, data_dir), stocks)

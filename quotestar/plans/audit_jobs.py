@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestar.operators import audits, star
+from quotestar.operators import audits, history, star
 from quotestar.operators.landing import current_landings, staged_bars, typed_lines
 from quotestar.session import apply_conf
 from quotestar.sources import tables as src
@@ -35,6 +35,21 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.landed_file_inventory(_lines(spark, data_dir))
 
 
+def quarantined_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad lines of every rejected landing, so that it can be mended and landed again."""
+    return audits.quarantined_landings(_lines(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and run date, how many landed lines reached the fact and where the others went."""
+    return audits.load_reconciliation(_lines(spark, data_dir))
+
+
+def stock_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version a stock bar had as landings arrived, with the time it held."""
+    return history.stock_fact_history(_lines(spark, data_dir, "stock"))
+
+
 def retried_landing_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.retried_landing_diffs(_lines(spark, data_dir))
 

@@ -511,6 +511,96 @@ FROM (SELECT calendar_date, count(*) FILTER (WHERE simple_return > 0) AS advance
       FROM returns WHERE simple_return IS NOT NULL GROUP BY calendar_date)""")
 
 
+def _text(side: str) -> str:
+    fields = ["symbol", '"date"', *PRICES, "volume"]
+    return " || ',' || ".join(f"coalesce({side}.{name}, '')" for name in fields)
+
+
+_BAD_FIELDS = ", ".join(f"CASE WHEN contains(reject_reason, '{reason}') THEN '{field}' END" for field, reason in
+                        [("symbol", "symbol over"), ("date", "bad date"), *((p, f"bad {p}") for p in PRICES),
+                         ("volume", "bad volume")])
+
+QUARANTINED_LANDINGS_SQL = _with(LINES_CTE, TYPED_CTE, select=f"""
+SELECT t.file_name, t.landed_at, t.line_no, t.kind, t.watchlist_id, t.run_date,
+       t.landed_at = (SELECT max(landed_at) FROM lines x WHERE x.file_name = t.file_name) AS is_current,
+       concat_ws(',', {_BAD_FIELDS}) AS bad_fields, {_text("l")} AS line_text, reject_reason
+FROM typed t JOIN (SELECT DISTINCT * FROM lines) l USING (file_name, landed_at, line_no)
+WHERE reject_reason IS NOT NULL""")
+
+LOAD_RECONCILIATION_SQL = _with(*_STAGED, LATEST_BARS_CTE, select="""
+SELECT kind, run_date, landed, landed - current AS replaced, current - staged AS rejected, undated, in_fact,
+       staged - undated - in_fact AS absorbed
+FROM (SELECT kind, run_date, count(*) AS landed FROM typed GROUP BY ALL)
+LEFT JOIN (SELECT kind, run_date, count(*) AS current FROM cur GROUP BY ALL) USING (kind, run_date)
+LEFT JOIN (SELECT k.kind, k.run_date, count(s.file_name) AS staged,
+                  count(*) FILTER (WHERE s.file_name IS NOT NULL AND s.trade_date IS NULL) AS undated
+           FROM (SELECT DISTINCT kind, run_date FROM typed) k LEFT JOIN staged s USING (kind, run_date)
+           GROUP BY ALL) USING (kind, run_date)
+LEFT JOIN (SELECT k.kind, k.run_date, count(b.kind) AS in_fact
+           FROM (SELECT DISTINCT kind, run_date FROM typed) k LEFT JOIN latest b USING (kind, run_date)
+           GROUP BY ALL) USING (kind, run_date)""")
+
+WATCHLIST_VALUE_AT_RISK_SQL = _with(*_RETURNS, """held AS (
+  SELECT m.watchlist_id, r.* FROM returns r JOIN (
+    SELECT watchlist_id, upper(trim(symbol)) AS stock_symbol FROM watchlist_members WHERE kind = 'stock'
+    GROUP BY ALL HAVING count(removed_on) = 0) m USING (stock_symbol)
+  WHERE simple_return IS NOT NULL
+),
+daily AS (
+  SELECT watchlist_id, calendar_date, avg(simple_return) AS r FROM held GROUP BY ALL
+),
+sorted AS (
+  SELECT watchlist_id, list(r ORDER BY r) AS rs, stddev_samp(r) AS volatility FROM daily GROUP BY ALL
+)""", select="""
+SELECT watchlist_id, (SELECT count(DISTINCT stock_symbol) FROM held h WHERE h.watchlist_id = s.watchlist_id),
+       len(rs), volatility, rs[(len(rs) + 19) // 20], list_avg(rs[1:(len(rs) + 19) // 20])
+FROM sorted s""")
+
+RETRIED_LANDING_DIFFS_SQL = _with(LINES_CTE, f"""ranked AS (
+  SELECT DISTINCT *, dense_rank() OVER (PARTITION BY file_name ORDER BY landed_at DESC) AS landing FROM lines
+),
+a AS (SELECT * FROM ranked WHERE landing = 1 AND file_name IN (SELECT file_name FROM ranked WHERE landing = 2)),
+b AS (SELECT * FROM ranked WHERE landing = 2)""", select=f"""
+SELECT file_name, line_no, CASE WHEN b.landing = 2 THEN {_text("b")} END AS before_text,
+       CASE WHEN a.landing = 1 THEN {_text("a")} END AS after_text
+FROM a FULL JOIN b USING (file_name, line_no)
+WHERE a.landing IS NULL OR b.landing IS NULL
+   OR (a.symbol, a."date", a.open, a.high, a.low, a.close, a.adj_close, a.volume)
+      IS DISTINCT FROM (b.symbol, b."date", b.open, b.high, b.low, b.close, b.adj_close, b.volume)""")
+
+WATCHLIST_COVERAGE_GAPS_SQL = _with(MEMBERS_CTE, """landed AS (
+  SELECT * FROM stock_data_lines QUALIFY landed_at = max(landed_at) OVER (PARTITION BY file_name)
+),
+files AS (SELECT DISTINCT file_name, watchlist_id, run_date FROM landed)""", select="""
+SELECT f.watchlist_id, f.run_date, m.symbol
+FROM files f JOIN members m ON m.watchlist_id = f.watchlist_id AND m.kind = 'stock'
+WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.file_name = f.file_name AND upper(trim(l.symbol)) = m.symbol)
+GROUP BY f.file_name, f.watchlist_id, f.run_date, m.symbol
+HAVING bool_or(m.added_on IS NULL OR m.added_on <= f.run_date)
+   AND NOT bool_or(m.removed_on IS NOT NULL AND m.removed_on <= f.run_date)""")
+
+WATCHLIST_WEEKLY_PERFORMANCE_SQL = _with(LINES_CTE, TYPED_CTE, STAGED_CTE, """closes AS (
+  SELECT file_name, watchlist_id, run_date, upper(trim(symbol)) AS symbol, trade_date, min(close) AS close
+  FROM cur WHERE kind = 'stock' AND reject_reason IS NULL AND symbol IS NOT NULL AND trade_date IS NOT NULL
+    AND close IS NOT NULL
+  GROUP BY ALL
+),
+weeks AS (
+  SELECT file_name, watchlist_id, run_date, symbol, CAST(arg_min(close, trade_date) AS DOUBLE) AS first_close,
+         CAST(arg_max(close, trade_date) AS DOUBLE) AS last_close
+  FROM closes GROUP BY ALL HAVING count(*) > 1
+)""", select="""
+SELECT watchlist_id, run_date, count(*) AS symbols, avg(last_close / first_close - 1) AS mean_return
+FROM weeks WHERE first_close <> 0 GROUP BY file_name, watchlist_id, run_date""")
+
+SEED_LOOKUP_FILES_SQL = """
+SELECT 'company' AS lookup, symbol, name, sector, industry, NULL AS description FROM company_info
+WHERE run_date = (SELECT min(run_date) FROM company_info)
+UNION ALL
+SELECT 'index', symbol, name, NULL, NULL, description FROM indices_info
+WHERE run_date = (SELECT min(run_date) FROM indices_info)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every statement above by the name of the job it states."""
     return {

@@ -21,11 +21,18 @@ from quotestar.operators import incremental as inc
 from quotestar.operators import star
 from quotestar.operators.extract import extract_week, extract_weeks
 from quotestar.operators.landing import staged_bars
-from quotestar.plans.warehouse import Warehouse, write_clustered
+from quotestar.plans.warehouse import (
+    FACT_STORE_DDL,
+    FACTS,
+    Warehouse,
+    month_number,
+    read_months,
+    write_clustered,
+)
 from quotestar.session import apply_conf, scratch_dir
 from quotestar.sources import csv_files
 from quotestar.sources import tables as src
-from quotestar.schemas import FACT_MEASURES, PRICE_FIELDS
+from quotestar.schemas import FACT_MEASURES, PRICE_FIELDS, symbol_column
 
 DEFAULT_RUN_DATE = "2020-01-05"
 STAGED_COLUMNS = ["kind", "file_name", "line_no", "symbol", "trade_date", *PRICE_FIELDS, "volume"]
@@ -83,18 +90,48 @@ def append_replay_counts(spark: SparkSession, data_dir: str, transforms: int = 3
     return spark.createDataFrame(rows, "transforms int, table_name string, row_count bigint")
 
 
-def write_clustered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the append-mode index fact with the date_key distribution and sort; read it back."""
+def clustered_facts(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Write both append-mode facts clustered by date key; returns each kind's folder."""
+    apply_conf(spark)
+    folder = scratch_dir(spark, "clustered")
     staged = _staged_all(spark, data_dir)
-    stock, index = staged.where(F.col("kind") == "stock"), staged.where(F.col("kind") == "index")
-    dates = star.date_dimension(stock, index)
-    fact = star.price_fact(index, dates, "index", keep_date=True)
-    path = scratch_dir(spark, "clustered") + "/market_index_fact"
-    write_clustered(fact, path, "index_symbol")
-    return spark.read.parquet(path).select(
+    dates = star.date_dimension(staged).checkpoint()
+    paths = {kind: f"{folder}/{table}" for kind, table in FACTS.items()}
+    for kind, path in paths.items():
+        fact = star.price_fact(staged.where(F.col("kind") == kind), dates, kind, keep_date=True)
+        fact = fact.withColumn("trade_month", month_number(F.col("calendar_date"))).checkpoint()
+        write_clustered(fact, path, symbol_column(kind))
+    return paths
+
+
+def write_clustered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both facts with the date_key distribution and sort; read the index fact back."""
+    path = clustered_facts(spark, data_dir)["index"]
+    return spark.read.schema(FACT_STORE_DDL["index"]).parquet(path).select(
         "date_key", "calendar_date", "index_symbol", *FACT_MEASURES)
 
 
+def clustered_fact_date_range(spark: SparkSession, data_dir: str, first: str = "2019-10-01",
+                              last: str = "2019-12-31") -> DataFrame:
+    """Per clustered fact, the files and rows that reading a range of dates takes, against all it has.
+
+    The read takes whole months, so its rows are counted before those of other dates are dropped.
+    """
+    lo, hi = to_date(first), to_date(last)
+    reports = []
+    for kind, path in clustered_facts(spark, data_dir).items():
+        file, rows = F.col("_metadata.file_path"), F.count(F.lit(1))
+        everything = spark.read.schema(FACT_STORE_DDL[kind]).parquet(path).agg(
+            rows.alias("total_rows"), F.count_distinct(file).alias("total_files"))
+        read = read_months(spark, path, kind, lo, hi).agg(
+            F.count_if(F.col("calendar_date").between(F.lit(lo), F.lit(hi))).alias("range_rows"),
+            F.count_distinct(file).alias("scanned_files"), rows.alias("scanned_rows"))
+        reports.append(everything.join(F.broadcast(read)).select(  # one row each
+            F.lit(FACTS[kind]).alias("table_name"), "total_rows", "range_rows", "total_files", "scanned_files",
+            "scanned_rows"))
+    return reports[0].union(reports[1])
+
+
 def upsert_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every run date, load them all incrementally, return the stock fact."""
     wh = _stage_everything(spark, data_dir, "incremental")
@@ -280,7 +317,25 @@ def run_elt_week(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN
 
 
 def run_elt(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[dt.date]) -> None:
-    """The weekly chain for some run dates: extract, land, read back, stage, load incrementally.
+    """The weekly chain for some run dates: extract, land, read back, stage, load incrementally."""
+    stage_weeks(spark, data_dir, wh, run_dates)
+    wh.upsert_star(run_dates)
+
+
+def run_elt_append(spark: SparkSession, data_dir: str, first: str = "2019-12-15",
+                   last: str = "2020-01-05") -> DataFrame:
+    """The weekly chain week after week, with the append-mode transform over all staging each time."""
+    wh = new_warehouse(spark, "elt-append")
+    run_date = to_date(first)
+    while run_date <= to_date(last):
+        stage_weeks(spark, data_dir, wh, [run_date])
+        wh.populate_star_append()
+        run_date += dt.timedelta(days=7)
+    return _with_dates(wh.table("stock_price_fact"), wh.table("date_dimension")).select(*FACT_OUTPUT)
+
+
+def stage_weeks(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[dt.date]) -> None:
+    """Extract some run dates' bars, land them and the lookups as files, and stage what the files hold.
 
     All run dates go through each step together (one job per step, one batch per run date);
     weekly windows tile, so this equals running the chain for each date in turn.
@@ -297,10 +352,11 @@ def run_elt(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[d
     for kind in ("stock", "index"):
         k = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", kind).where(F.col("run_date").isin(run_dates))
         lines = k if lines is None else lines.unionByName(k)
-    comp, idx = lookups_as_of_dates(company, run_dates), lookups_as_of_dates(indices, run_dates)
+    comp, idx = (
+        csv_files.through_files(lookups_as_of_dates(table, run_dates), wh.path("landing", f"{name}-{uuid.uuid4().hex}"))
+        for name, table in (("company_info", company), ("indices_info", indices)))
     wh.ensure_staging()
     wh.stage(lines, comp, idx, run_dates)
-    wh.upsert_star(run_dates)
 
 
 def backfill_weeks(spark: SparkSession, data_dir: str, first: str = "2019-01-06", last: str = "2019-12-29",

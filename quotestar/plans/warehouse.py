@@ -29,7 +29,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,10 +41,8 @@ from quotestar.operators.landing import route_lines
 from quotestar.schemas import (
     DATE_DIMENSION_COLUMNS,
     FACT_MEASURES,
-    INDEX_DIMENSION_COLUMNS,
     STAGING_DDL,
     STAR_DDL,
-    STOCK_DIMENSION_COLUMNS,
     TYPED_BAR_COLUMNS,
     symbol_column,
 )
@@ -63,6 +61,8 @@ FACT_STORE_DDL = {
     kind: STAR_DDL[table] + ", calendar_date DATE, loaded_run_date DATE, adj_close DECIMAL(20,10), trade_month INT"
     for kind, table in FACTS.items()
 }
+# Rows of a fact in one file: some 100 MB of Parquet.
+ROWS_PER_FILE = 4_000_000
 
 
 class Warehouse:
@@ -316,7 +316,7 @@ class Warehouse:
         """
         path = self.star_path(FACTS[kind])
         sym = symbol_column(kind)
-        month = _month(F.col("trade_date")).alias("trade_month")
+        month = month_number(F.col("trade_date")).alias("trade_month")
         months, old = bars.select(month).distinct(), None
         if self._exists(path):
             old = self._read(path, FACT_STORE_DDL[kind])
@@ -331,13 +331,13 @@ class Warehouse:
             F.col("close").alias("close_price"), F.col("high").alias("high_price"),
             F.col("low").alias("low_price"), "volume", F.col("trade_date").alias("calendar_date"),
             F.col("run_date").alias("loaded_run_date"), "adj_close",
-            _month(F.col("trade_date")).alias("trade_month"),
+            month_number(F.col("trade_date")).alias("trade_month"),
         ).checkpoint()
         emptied = months.where("trade_month is not null").join(fact.select("trade_month"), "trade_month", "left_anti")
         whole = old is not None and not emptied.isEmpty()
         if whole:  # replacing partitions can't remove one, so the fact is written anew
             fact = old.join(F.broadcast(months), "trade_month", "left_anti").select(fact.columns).union(fact).checkpoint()
-        write_clustered(fact, path, sym, partition_by=["trade_month"], whole=whole)
+        write_clustered(fact, path, sym, whole)
 
     def fact(self, kind: str) -> DataFrame:
         """A fact's published columns plus calendar_date."""
@@ -346,33 +346,26 @@ class Warehouse:
         return self._read(self.star_path(FACTS[kind]), ddl).select("date_key", "calendar_date", sym, *FACT_MEASURES)
 
 
-def _month(c):
+def month_number(c: Column) -> Column:
+    """The month of a date as a number, yyyyMM."""
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def write_clustered(
-    fact: DataFrame,
-    path: str,
-    symbol: str,
-    partition_by: list[str] | None = None,
-    mode: str = "overwrite",
-    files_per_partition: int | None = None,
-    whole: bool = False,
-) -> None:
-    """Write a fact laid out like DISTKEY(date_key) SORTKEY(date_key, symbol).
-
-    Rows are range-partitioned on date_key (so each file holds a contiguous key range and
-    Parquet min/max statistics skip files on date filters) and sorted within files by
-    (date_key, symbol). With ``partition_by`` only the partitions present are replaced, unless
-    ``whole`` asks for all. The partition columns lead the sort, as the writer would otherwise
-    sort by them alone.
+def write_clustered(fact: DataFrame, path: str, symbol: str, whole: bool = True) -> None:
+    """Write a fact laid out like DISTKEY(date_key) SORTKEY(date_key, symbol), in a folder per trade month.
+
+    Each file holds a contiguous range of keys, sorted, so a date range reads its months' folders
+    and, in those, the row groups whose statistics fit. The number of files follows from the rows;
+    a date with very many rows may span several. ``fact`` is read for its size, for the ranges and
+    for its rows, so pass one that is checkpointed. Unless ``whole``, only the months in it are replaced.
     """
-    n = files_per_partition or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = fact.repartitionByRange(n, "date_key").sortWithinPartitions(*(partition_by or []), "date_key", symbol)
-    writer = laid.write.mode(mode)
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    keys = ["trade_month", "date_key", symbol]
+    files = 1 + fact.count() // ROWS_PER_FILE
+    writer = fact.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("trade_month").parquet(path)
 
 
-__all__ = ["Warehouse", "write_clustered", "STOCK_DIMENSION_COLUMNS", "INDEX_DIMENSION_COLUMNS"]
+def read_months(spark: SparkSession, path: str, kind: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of a clustered fact in the trade months from ``first``'s to ``last``'s."""
+    months = F.col("trade_month").between(first.year * 100 + first.month, last.year * 100 + last.month)
+    return spark.read.schema(FACT_STORE_DDL[kind]).parquet(path).where(months)

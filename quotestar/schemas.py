@@ -26,20 +26,6 @@ LINE_SCHEMA = T.StructType(
     + list(BAR_TEXT_SCHEMA.fields)
 )
 
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType(), True),
-        T.StructField("trade_date", T.DateType(), True),
-        T.StructField("open", T.DoubleType(), True),
-        T.StructField("high", T.DoubleType(), True),
-        T.StructField("low", T.DoubleType(), True),
-        T.StructField("close", T.DoubleType(), True),
-        T.StructField("adj_close", T.DoubleType(), True),
-        T.StructField("volume", T.LongType(), True),
-        T.StructField("fetched_at", T.TimestampNTZType(), True),
-    ]
-)
-
 # Typed bar columns after the strict cast.
 TYPED_BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -53,16 +39,9 @@ BAR_SYMBOL_WIDTH = 10
 
 # Published column orders of the star tables.
 DATE_DIMENSION_COLUMNS = ["date_key", "calendar_date", "day", "month", "quarter", "year"]
-STOCK_DIMENSION_COLUMNS = ["stock_symbol", "company_name", "industry", "sector"]
-INDEX_DIMENSION_COLUMNS = ["index_symbol", "index_name", "description"]
 FACT_MEASURES = ["open_price", "close_price", "high_price", "low_price", "volume"]
 
 
-def fact_columns(kind: str) -> list[str]:
-    """Published columns of the stock or index price fact."""
-    return ["date_key", symbol_column(kind)] + FACT_MEASURES
-
-
 def symbol_column(kind: str) -> str:
     if kind == "stock":
         return "stock_symbol"
