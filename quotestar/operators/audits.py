@@ -178,6 +178,13 @@ def missed_weeks(stock_lines: DataFrame) -> DataFrame:
     return missing.join(runs, ["watchlist_id", "run_date"], "left_anti")
 
 
+def files_to_repair(lines: DataFrame) -> DataFrame:
+    """(watchlist_id, run_date, reason) of one kind's files whose week is missing or whose landing is rejected."""
+    bad = typed_lines(current_landings(lines)).where(~F.col("valid"))
+    rejected = bad.select("watchlist_id", "run_date", F.lit("rejected").alias("reason")).distinct()
+    return missed_weeks(lines).withColumn("reason", F.lit("missing")).unionByName(rejected)
+
+
 def weekly_performance(stock_lines: DataFrame) -> DataFrame:
     """Equal-weighted week return per landed stock file, from the lines it received."""
     typed = typed_lines(current_landings(stock_lines)).where(

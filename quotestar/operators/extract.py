@@ -61,6 +61,19 @@ def extract_week(archive: DataFrame, members: DataFrame, run_date: str | dt.date
     )
 
 
+def extract_again(archive: DataFrame, members: DataFrame, files: DataFrame) -> DataFrame:
+    """The week before each file's run date for the file's active members, as the archive has it now.
+
+    ``files`` holds watchlist_id and run_date, ``members`` one kind. Unlike :func:`extract_week`,
+    later fetches count, since they may hold what the file lacked.
+    """
+    active = active_members_at(members.join(files.select("watchlist_id", "run_date"), "watchlist_id"))
+    days = F.explode(F.sequence(F.date_sub("run_date", 7), F.date_sub("run_date", 1)))
+    wanted = active.withColumn("trade_date", days)
+    return wanted.join(latest_archive_bars(archive), ["symbol", "trade_date"]).select(
+        "run_date", "watchlist_id", "kind", "symbol", "trade_date", *PRICE_FIELDS, "volume")
+
+
 def extract_weeks(archive: DataFrame, members: DataFrame, run_dates: list[dt.date],
                   days_back: int = 7) -> DataFrame:
     """:func:`extract_week` for many run dates in one pass, with a ``run_date`` column.

@@ -19,7 +19,8 @@ from quotestar.functions.calendar import sundays, to_date
 from quotestar.functions.symbols import active_members, active_members_at
 from quotestar.operators import incremental as inc
 from quotestar.operators import star
-from quotestar.operators.extract import extract_week, extract_weeks
+from quotestar.operators.audits import files_to_repair
+from quotestar.operators.extract import extract_again, extract_week, extract_weeks
 from quotestar.operators.landing import staged_bars
 from quotestar.plans.warehouse import (
     FACT_STORE_DDL,
@@ -359,6 +360,36 @@ def stage_weeks(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: li
     wh.stage(lines, comp, idx, run_dates)
 
 
+def repair_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, fetch every missing or rejected bar file again, reload; return the stock fact.
+
+    The table ``repairs`` in the warehouse's folder lists the repaired files with the reason.
+    """
+    wh = _stage_everything(spark, data_dir, "repair")
+    wh.upsert_star()
+    repair(spark, data_dir, wh)
+    return wh.fact("stock").select(*FACT_OUTPUT).drop("date_key")
+
+
+def repair(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
+    """Land missing and rejected files again from the archive and reload their run dates."""
+    archive, members = src.quote_archive(spark, data_dir), src.watchlist_members(spark, data_dir)
+    lines, landing = src.bar_lines(spark, data_dir), wh.path("landing")
+    run_dates = set()
+    for kind in FACTS:
+        files = files_to_repair(src.bar_lines(spark, data_dir, kind)).withColumn("kind", F.lit(kind)).checkpoint()
+        files.write.mode("append").parquet(wh.path("repairs"))
+        bars = extract_again(archive, members.where(F.col("kind") == kind), files)
+        csv_files.land_bars(spark, bars, landing, kind, files)
+        run_dates |= {row.run_date for row in files.select("run_date").distinct().collect()}
+        if not files.isEmpty():
+            again = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", kind)
+            lines = lines.unionByName(again, allowMissingColumns=True)
+    if run_dates:
+        wh.stage(lines, src.company_info(spark, data_dir), src.indices_info(spark, data_dir), sorted(run_dates))
+        wh.upsert_star(run_dates)
+
+
 def backfill_weeks(spark: SparkSession, data_dir: str, first: str = "2019-01-06", last: str = "2019-12-29",
                    in_turn: bool = False) -> DataFrame:
     """Run the weekly chain for every Sunday from ``first`` to ``last`` into one warehouse.

@@ -145,3 +145,26 @@ def test_period_returns_start_at_the_last_bar_before_the_period(spark):
     (row,) = an.period_returns(bars).collect()
     assert (row.symbol, row.as_of_date, row.return_1y) == ("A", dt.date(2024, 3, 31), None)
     assert [row.return_1w, row.return_1m, row.return_3m, row.return_ytd] == pytest.approx([0.25, 0.25, 1.0, 1.0])
+
+
+def test_repaired_files_bring_their_weeks_and_a_second_repair_changes_nothing(spark, small_dir):
+    before = star_jobs.price_series(spark, small_dir).select("stock_symbol", "calendar_date")
+    wh = star_jobs._stage_everything(spark, small_dir, "repair")
+    wh.upsert_star()
+    keys = {r.calendar_date: r.date_key for r in wh.fact("stock").select("calendar_date", "date_key").distinct().collect()}
+    star_jobs.repair(spark, small_dir, wh)
+    once = wh.fact("stock").collect()
+    repaired = spark.read.parquet(wh.path("repairs")).where("kind = 'stock'")
+    assert {r.reason for r in repaired.collect()} == {"missing", "rejected"}
+    loaded = {(r.stock_symbol, r.calendar_date) for r in once}
+    assert {tuple(r) for r in before.collect()} < loaded
+    assert all(r.date_key == keys.get(r.calendar_date, r.date_key) for r in once)
+    archive = {(r.symbol, r.trade_date) for r in src.quote_archive(spark, small_dir).collect()}
+    members = {(r.watchlist_id, r.symbol.strip().upper()) for r in src.watchlist_members(spark, small_dir).where(
+        "kind = 'stock' and added_on is null and removed_on is null").collect()}
+    for file in repaired.collect():
+        week = [file.run_date - dt.timedelta(days=n) for n in range(1, 8)]
+        wanted = {(symbol, day) for watchlist, symbol in members if watchlist == file.watchlist_id for day in week}
+        assert wanted & archive <= loaded
+    star_jobs.repair(spark, small_dir, wh)
+    assert sorted(map(str, wh.fact("stock").collect())) == sorted(map(str, once))
