@@ -10,29 +10,84 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences by identifier, as normalisation leaves them: lower case, words by single spaces.
+from quotestar.llm.winnowing import let
+
+GPL_TERMS = (
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation"
+)
+MIT_GRANT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files"
+)
+MIT_RIGHTS = (
+    "the software to deal in the software without restriction including without limitation the rights to use copy modify "
+    "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+    "furnished to do so subject to the following conditions"
+)
+AS_IS = "the software is provided as is without warranty of any kind express or implied"
+
+
+def creative_commons(short: str, long: str) -> list[str]:
+    """The wordings in which a work names its Creative Commons licence."""
+    names = [f"cc {short} 4 0", *(f"{the} creative commons {long} 4 0 international license" for the in ("a", "the"))]
+    return [f"{subject}licensed under {name}" for name in names for subject in ("", "this work is ")]
+
+
+# The wordings of known sentences by identifier, as normalisation leaves them: lower case, words by
+# single spaces. Each is a whole sentence of a licence's standard text or header, or of a short notice.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
-    "mit-notice": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "as-is": "the software is provided as is without warranty of any kind express or implied",
-    "gpl-3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "spdx-mit": "spdx license identifier mit",
-    "spdx-apache": "spdx license identifier apache 2 0",
+    "apache-notice": [
+        "licensed under the apache license version 2 0",
+        "licensed under the apache license version 2 0 the license",
+    ],
+    "apache-compliance": ["you may not use this file except in compliance with the license"],
+    "apache-copy": ["you may obtain a copy of the license at"],
+    "mit-notice": ["released under the mit license"],
+    "mit-grant": [MIT_GRANT, f"{MIT_GRANT} {MIT_RIGHTS}"],
+    "mit-condition": [
+        f"the above copyright notice and this permission notice {next_paragraph}shall be included in all copies or "
+        "substantial portions of the software"
+        for next_paragraph in ("", "including the next paragraph ")
+    ],
+    "as-is": [
+        AS_IS,
+        f"{AS_IS} including but not limited to the warranties of merchantability fitness for a particular purpose and "
+        "noninfringement",
+    ],
+    "gpl-3-notice": ["this work is licensed under the gnu general public license version 3"],
+    "gpl-free": [GPL_TERMS, f"{GPL_TERMS} either version 2 of the license or at your option any later version"],
+    "gpl-2-free": [f"{GPL_TERMS} version 2 of the license"],
+    "gpl-3-free": [f"{GPL_TERMS} version 3 of the license"],
+    "gpl-3-later-free": [f"{GPL_TERMS} either version 3 of the license or at your option any later version"],
+    "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty"],
+    "cc-by-nc-notice": creative_commons("by nc", "attribution noncommercial"),
+    "cc-by-notice": creative_commons("by", "attribution"),
+    "cc-by-sa-notice": creative_commons("by sa", "attribution sharealike"),
+    "bsd-grant": [
+        "redistribution and use in source and binary forms with or without modification are permitted provided "
+        "that the following conditions are met"
+    ],
+    "bsd-source": [
+        "redistributions of source code must retain the above copyright notice this list of conditions and the "
+        "following disclaimer"
+    ],
+    "bsd-binary": [
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+        "following disclaimer in the documentation and or other materials provided with the distribution"
+    ],
+    "bsd-endorse": [
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission"
+    ],
+    "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "spdx-mit": ["spdx license identifier mit"],
+    "spdx-apache": ["spdx license identifier apache 2 0"],
 }
+# Longest first, each with a space after every word.
+WORDINGS = sorted(((f"{words} ", name) for name, all_words in SENTENCES.items() for words in all_words), key=lambda w: -len(w[0]))
+# A sentence has no more lines than words.
+MOST_LINES = max(words.count(" ") for words, _ in WORDINGS)
 
 # Rules: a licence and the sentences that state it, in order. Longer rules are tried first.
 RULES = [
@@ -44,8 +99,11 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
+    ("GPL-2.0", ["gpl-2-free", "gpl-hope"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-hope"]),
+    ("GPL-3.0", ["gpl-3-free", "gpl-hope"]),
     ("GPL-3.0", ["gpl-3-notice"]),
+    ("GPL-3.0-or-later", ["gpl-3-later-free", "gpl-hope"]),
     ("MIT", ["mit-grant", "mit-condition", "as-is"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["spdx-mit"]),
@@ -60,31 +118,48 @@ HINT = r"(?i)licen[sc]e|permission|warranty|redistribution|copyright|free softwa
 
 
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """The sentence's words in lower case, each with a space after it."""
+    return F.ltrim(F.regexp_replace(F.concat(F.lower(sentence), F.lit(" ")), r"[^\p{L}\p{N}]+", " "))
 
 
 def known_sentences(text: Column) -> Column:
     """Known sentences of a text in order: ``sentence`` (identifier) and ``at`` (its number in the text).
 
-    Sentences are also looked up joined to the next one or two lines, as notices are often wrapped.
+    Notices are often wrapped, so a known sentence may take up any number of lines. The longest
+    that starts at a line counts, and none that stands inside another.
     """
-    lines = F.filter(F.transform(F.split(text, SENTENCE_END), normalised), lambda line: line != "")
-    names = F.array(*map(F.lit, SENTENCES))
-    wanted = F.array(*map(F.lit, SENTENCES.values()))
+    wordings = F.array(*(F.struct(F.lit(words).alias("words"), F.lit(name).alias("sentence")) for words, name in WORDINGS))
+
+    def longest(lines: Column, at: Column) -> Column:
+        ahead = F.slice(lines, at + 1, MOST_LINES)
+
+        def hit(wording: Column) -> Column:
+            def take(taken: Column, line: Column) -> Column:
+                more = F.struct((taken["chars"] + F.length(line)).alias("chars"), (taken["lines"] + 1).alias("lines"))
+                return F.when(taken["chars"] < F.length(wording["words"]), more).otherwise(taken)
+
+            taken = F.aggregate(ahead, F.struct(F.lit(0).alias("chars"), F.lit(0).alias("lines")), take)
+            found = F.struct(wording["sentence"].alias("sentence"), at.alias("at"), (at + taken["lines"]).alias("end"))
+            return F.when(taken["chars"] == F.length(wording["words"]), found)
 
-    def look_up(line: Column, at: Column) -> Column:
-        return F.struct(F.get(names, F.array_position(wanted, line).cast("int") - 1).alias("sentence"), at.alias("at"))
+        begun = let(F.array_join(ahead, ""), lambda joined: F.filter(wordings, lambda w: F.startswith(joined, w["words"])))
+        return F.get(F.array_compact(F.transform(begun, hit)), F.lit(0))
 
-    def wrapped(found: Column) -> Column:
-        def spans(line: Column, at: Column) -> Column:
-            two = F.concat_ws(" ", line, F.get(found, at + 1))
-            three = F.concat_ws(" ", two, F.get(found, at + 2))
-            return F.coalesce(*(F.when(look_up(s, at)["sentence"].isNotNull(), look_up(s, at)) for s in (three, two, line)))
+    def look_up(lines: Column) -> Column:
+        def at_line(line: Column, at: Column) -> Column:
+            return F.when(F.exists(wordings, lambda w: F.startswith(w["words"], line)), longest(lines, at))
 
-        return F.transform(found, spans)
+        return F.array_compact(F.transform(lines, at_line))
 
-    found = F.transform(F.array(lines), wrapped)[0]
-    return F.filter(found, lambda hit: hit.isNotNull())
+    def outermost(hits: Column) -> Column:
+        def apart(hit: Column, n: Column) -> Column:  # no wording holds more than one other
+            before = F.get(hits, n - 1)
+            return (n == 0) | (before["end"] <= hit["at"])
+
+        return F.transform(F.filter(hits, apart), lambda hit: F.struct(hit["sentence"].alias("sentence"), hit["at"].alias("at")))
+
+    lines = F.filter(F.transform(F.split(text, SENTENCE_END), normalised), lambda line: line != "")
+    return let(let(lines, look_up), outermost)
 
 
 def licences(sentences: Column) -> Column:

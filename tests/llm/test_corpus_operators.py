@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -252,3 +253,64 @@ def test_licences_need_their_sentences_in_order(spark):
              (3, "Words.\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0."), (4, None)]
     got = {r.doc_id: r.licences for r in licences.scan_licences(spark.createDataFrame(texts, TEXTS)).collect()}
     assert got == {1: ["MIT"], 2: [], 3: ["Apache-2.0", "MIT"], 4: []}
+
+
+def test_standard_licence_texts_and_headers_are_found_however_wrapped(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated \
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights \
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to \
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE \
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR \
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, \
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+    gpl = """This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General \
+Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later \
+version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty \
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public License for more details."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the \
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following \
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products \
+derived from this software without specific prior written permission."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not \
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    stated = [
+        (mit, "MIT"), (apache, "Apache-2.0"), (gpl.format(";", ";", 2), "GPL-2.0-or-later"), (bsd, "BSD-3-Clause"),
+        (gpl.format(":", ",", 3), "GPL-3.0-or-later"), (mpl, "MPL-2.0"), ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ]
+    texts, expected = [], {}
+    for text, licence in stated:
+        for width in (None, 76, 30, 1):
+            lines = text.split("\n") if width is None else [
+                f" * {line}" for part in text.split("\n") for line in textwrap.wrap(part, width, break_long_words=False) or [""]
+            ]
+            expected[len(texts)] = [licence]
+            texts.append((len(texts), "\n".join(["Copyright (c) 2020 Some Body", "", *lines])))
+    found = licences.scan_licences(spark.createDataFrame(texts, TEXTS)).collect()
+    assert {r.doc_id: r.licences for r in found} == expected
+
+
+def test_a_known_sentence_inside_a_longer_one_does_not_count(spark):
+    texts = [(1, "This work is\nlicensed under CC BY 4.0."), (2, "Licensed under CC BY 4.0 or not at all.")]
+    found = licences.scan_licences(spark.createDataFrame(texts, TEXTS)).collect()
+    assert {r.doc_id: [tuple(hit) for hit in r.sentences] for r in found} == {1: [("cc-by-notice", 0)], 2: []}
