@@ -3,6 +3,7 @@
 A text's words are hashed, every ``GRAM`` neighbouring hashes are rolled into one, and of every
 ``WINDOW`` neighbouring grams the lowest is kept, the rightmost of equals. Two texts that share a
 run of at least ``GRAM + WINDOW - 1`` words therefore keep a common hash, wherever the run stands.
+What counts as a word depends on nothing but the characters next to it (see ``words``).
 """
 
 from __future__ import annotations
@@ -18,22 +19,43 @@ WINDOW = 4
 # A kept gram is one long: 32 bits of hash, then the position counted down, so that the lowest
 # number is the lowest hash and, among equal ones, the rightmost.
 POSITIONS = (1 << 31) - 1
+# Characters of scripts that put no spaces between words: Thai, Lao, Tibetan and Burmese, Khmer,
+# Japanese syllables and Chinese characters with their punctuation and full-width forms.
+SPACELESS = (
+    r"\u0E00-\u109F\u1780-\u17FF\u3000-\u312F\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF00-\uFF9F"
+    r"\x{20000}-\x{3FFFF}"
+)
+# Longer runs without white space are no words but encoded data, minified code and the like. They
+# are read as all their overlapping strings of ``PART`` characters.
+LONGEST_WORD = 64
+PART = 16
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between white space.
+    """The runs of characters between white space, cut further where they aren't single words.
 
-    Scripts that put no spaces between words mostly have three bytes a character; texts that are
-    largely such are taken character by character.
+    Each character of a spaceless script is a word of its own, and a run over ``LONGEST_WORD``
+    gives one at each character, so that equal passages give equal words in any surroundings.
     """
-    spaceless = F.octet_length(text) > 2.5 * F.length(text)
-    found = F.when(spaceless, F.split(F.regexp_replace(text, r"\s+", ""), "")).otherwise(F.split(text, r"\s+"))
-    return F.array_remove(found, "")
+    mixed = F.regexp_extract_all(text, F.lit(rf"[{SPACELESS}]|[^\s{SPACELESS}]+"), F.lit(0))
+    found = F.when(text.rlike(f"[{SPACELESS}]"), mixed).otherwise(F.split(text, r"\s+"))
 
+    def too_long(word: Column) -> Column:
+        return F.length(word) > LONGEST_WORD
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    def parts(word: Column) -> Column:
+        every = F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{{PART}}}))"), F.lit(1))
+        return F.when(too_long(word), every).otherwise(F.array(word))
+
+    def cut(found: Column) -> Column:
+        return F.when(F.exists(found, too_long), F.flatten(F.transform(found, parts))).otherwise(found)
+
+    return F.array_remove(let(found, cut), "")
 
 
 def beside(values: Column, distance: int, merge: Callable[[Column, Column], Column]) -> Column:

@@ -233,6 +233,26 @@ def test_winnowing_keeps_a_common_hash_of_any_long_enough_shared_run(spark):
     assert same.positions == [3, 4, 5]  # of equal grams, the rightmost in each window
 
 
+def test_equal_halves_keep_common_hashes_in_any_script(spark):
+    draw = random.Random(3)
+
+    def characters(first: int, last: int, count: int = 800) -> str:
+        return "".join(chr(draw.randint(first, last)) for _ in range(count))
+
+    english = " ".join(f"word{draw.randint(0, 999)}" for _ in range(150))
+    halves = {"Chinese": characters(0x4E00, 0x9FA5), "Thai": characters(0xE01, 0xE2E), "encoded": characters(0x41, 0x7A)}
+    texts = [(name + end, half + after) for name, half in halves.items()
+             for end, after in ((" whole", half[::-1]), (" edited", english), (" moved", ""))]
+    texts = [(name, "x" * 7 + text if name.endswith("moved") else text) for name, text in texts]
+    prints = spark.createDataFrame(texts, "name string, text string").select(
+        "name", winnowing.gram_hashes(winnowing.selected_grams(F.col("text"))).alias("hashes"))
+    found = {r.name: set(r.hashes) for r in prints.collect()}
+    for name in halves:
+        assert len(found[f"{name} whole"] & found[f"{name} edited"]) > 250
+        assert len(found[f"{name} whole"] & found[f"{name} moved"]) > 250
+    assert not found["encoded whole"] & found["Chinese whole"]
+
+
 def test_edits_take_half_of_the_next_text(spark, documents, rows):
     order = sorted(((doc_id, text or "") for doc_id, text in rows), reverse=True)
     got = {r.doc_id: r for r in winnowing.edit_resistance(documents).collect()}
