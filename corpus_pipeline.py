@@ -2,6 +2,9 @@
 
 Each stage reads what the one before it kept, as Parquet in the cluster's shared folder, so a
 lost executor costs a task and not the stages before it.
+
+The first stage numbers the rows (``row_id``), and all stages decide by these numbers: a ``doc_id``
+may be null, stand on several rows or belong to different texts.
 """
 
 from __future__ import annotations
@@ -13,24 +16,40 @@ from quotestar.llm import jobs, outliers, packing, repeats, simhash
 from quotestar.session import scratch_dir
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_id`` that rises with ``doc_id``, null ids last.
+
+    They are written before they are used, as numbers could differ when computed again.
+    """
+    folder = scratch_dir(spark, "corpus-rows")
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    ordered.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents as operators shall tell them apart: by row."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    rejected = outliers.quality_verdicts(docs).where("not kept").select("doc_id").distinct()
-    return without(docs, rejected)
+    """Number the rows and drop documents that fail the quality rules."""
+    docs = numbered(spark, docs)
+    return without(docs, outliers.quality_verdicts(by_row(docs)).where("not kept"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    return without(docs, groups.where("doc_id <> component_id").select("doc_id").distinct())
+    """Of every group of near-duplicates, repeated rows included, keep the one with the smallest id."""
+    groups = simhash.near_duplicates(by_row(docs), shingle_words=4, max_distance=4)
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 100 bytes or more that stand in an earlier document or place."""
-    left = repeats.without_repeats(docs, length=100, whole_characters=True).where(F.size("spans") > 0)
-    left = left.groupBy("doc_id").agg(F.first("kept").cast("string").alias("left"))
+    left = repeats.without_repeats(by_row(docs), length=100, whole_characters=True).where(F.size("spans") > 0)
+    left = left.select(F.col("doc_id").alias("row_id"), F.col("kept").cast("string").alias("left"))
     text = F.coalesce("left", "text")
-    changed = docs.join(left, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+    changed = docs.join(left, "row_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
     return changed.select(docs.columns)
 
 
@@ -40,7 +59,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose ``row_id`` isn't among the ``doc_id`` values that an operator rejected."""
+    return docs.join(rejected.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 STAGES = [
