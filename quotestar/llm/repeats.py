@@ -35,12 +35,10 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
 # Rows are kept narrow, since a good part of them is shuffled once. ``suffixes`` is negative in
-# settled rows.
-ROW = "digit long, rest int, doc long, place long, suffixes int"
+# settled rows. ``tag`` tells texts apart that share a ``doc``; it is zero, and so takes up next to
+# nothing when compressed, where none do.
+ROW = "digit long, rest int, doc long, tag long, place long, suffixes int"
 ROW_NAMES = [column.split()[0] for column in ROW.split(", ")]
-# ``place`` holds a suffix's start and, in its low bits, a tag of the text, which tells texts
-# apart that share a doc_id.
-TAG_BITS = 16
 NO_ID = -(1 << 63)
 
 
@@ -105,33 +103,33 @@ def suffix_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def earliest(*digits: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def earliest(*digits: np.ndarray, doc: np.ndarray, tag: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
     """The order by digits, document and place; which rows in it open a group, and which repeat it.
 
     A row at the very place of its group's first row is the same text read twice, not a repeat.
     """
-    order = np.lexsort((place, doc, *digits[::-1]))
+    order = np.lexsort((place, tag, doc, *digits[::-1]))
     opens = np.ones(len(order), bool)
     opens[1:] = np.any([digit[order][1:] != digit[order][:-1] for digit in digits], axis=0)
     first = order[np.flatnonzero(opens)][np.cumsum(opens) - 1]
-    return order, opens, (doc[first] != doc[order]) | (place[first] != place[order])
+    return order, opens, np.any([key[first] != key[order] for key in (doc, tag, place)], axis=0)
 
 
-def record(digit, rest, doc, place, suffixes, settled: bool) -> pa.RecordBatch:
-    kinds = [np.int64, np.int32, np.int64, np.int64, np.int32]
-    columns = digit, rest, doc, place, -suffixes if settled else suffixes
+def record(digit, rest, doc, tag, place, suffixes, settled: bool) -> pa.RecordBatch:
+    kinds = [np.int64, np.int32, np.int64, np.int64, np.int64, np.int32]
+    columns = digit, rest, doc, tag, place, -suffixes if settled else suffixes
     arrays = [pa.array(column.astype(kind)) for column, kind in zip(columns, kinds, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names=ROW_NAMES)
 
 
-def joined_spans(doc, place, suffixes) -> tuple[np.ndarray, ...]:
-    """Merge runs that follow one another in a document, in (document, place) order."""
-    order = np.lexsort((place, doc))
-    doc, place, suffixes = doc[order], place[order], suffixes[order]
+def joined_spans(doc, tag, place, suffixes) -> tuple[np.ndarray, ...]:
+    """Merge runs that follow one another in a text, in order of texts and places."""
+    order = np.lexsort((place, tag, doc))
+    doc, tag, place, suffixes = doc[order], tag[order], place[order], suffixes[order]
     follows = np.zeros(len(doc), bool)
-    follows[1:] = (doc[1:] == doc[:-1]) & (place[:-1] + (suffixes[:-1] << TAG_BITS) == place[1:])
+    follows[1:] = (doc[1:] == doc[:-1]) & (tag[1:] == tag[:-1]) & (place[:-1] + suffixes[:-1] == place[1:])
     heads = np.flatnonzero(~follows)
-    return doc[heads], place[heads], np.add.reduceat(suffixes, heads) if len(heads) else suffixes
+    return doc[heads], tag[heads], place[heads], np.add.reduceat(suffixes, heads) if len(heads) else suffixes
 
 
 def settle_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -146,23 +144,22 @@ def settle_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         data, starts = text_buffer(batch["text"])
         digit, rest, at, suffixes = suffix_runs(data, starts, length)
         text = np.searchsorted(starts, at, "right") - 1
-        doc = batch["doc"].to_numpy()[text]
-        place = (at - starts[text] << TAG_BITS) + batch["tag"].to_numpy()[text]
-        order, opens, repeats = earliest(digit, rest, doc=doc, place=place)
+        doc, tag, place = batch["doc"].to_numpy()[text], batch["tag"].to_numpy()[text], at - starts[text]
+        order, opens, repeats = earliest(digit, rest, doc=doc, tag=tag, place=place)
         repeated = order[repeats]
-        spans = joined_spans(doc[repeated], place[repeated], suffixes[repeated])
+        spans = joined_spans(doc[repeated], tag[repeated], place[repeated], suffixes[repeated])
         none = np.zeros(len(spans[0]), np.int64)
         yield record(none, none, *spans, True)
         order = order[opens]
-        digit, rest, doc, place, suffixes = (x[order] for x in (digit, rest, doc, place, suffixes))
+        digit, rest, doc, tag, place, suffixes = (x[order] for x in (digit, rest, doc, tag, place, suffixes))
         alone = np.ones(len(digit), bool)
         alone[1:] &= digit[1:] != digit[:-1]
         heads = alone.copy()
         alone[:-1] &= digit[1:] != digit[:-1]
-        yield record(digit[~alone], rest[~alone], doc[~alone], place[~alone], suffixes[~alone], True)
+        yield record(*(x[~alone] for x in (digit, rest, doc, tag, place, suffixes)), True)
         standing = heads & ~alone
         yield record(
-            digit[heads], np.where(standing, 0, rest)[heads], doc[heads], place[heads],
+            digit[heads], np.where(standing, 0, rest)[heads], doc[heads], tag[heads], place[heads],
             np.where(standing, 0, suffixes)[heads], False,
         )
 
@@ -184,12 +181,12 @@ def settle_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                     rows.append((whole[spots - at], np.full(len(spots), run["digit"]), np.full(len(spots), n), spots))
         if not rows:
             continue
-        whole, digit, n, spots = map(np.concatenate, zip(*rows, strict=True))
-        doc, place = batch["doc"].to_numpy()[n], (spots << TAG_BITS) + batch["tag"].to_numpy()[n]
-        order, opens, repeats = earliest(whole, digit, doc=doc, place=place)
+        whole, digit, n, place = map(np.concatenate, zip(*rows, strict=True))
+        doc, tag = batch["doc"].to_numpy()[n], batch["tag"].to_numpy()[n]
+        order, opens, repeats = earliest(whole, digit, doc=doc, tag=tag, place=place)
         one, repeated = np.ones(opens.sum(), np.int64), order[repeats]
-        yield record(whole[order[opens]], digit[order[opens]], doc[order[opens]], place[order[opens]], one, False)
-        spans = joined_spans(doc[repeated], place[repeated], np.ones(len(repeated), np.int64))
+        yield record(*(x[order[opens]] for x in (whole, digit, doc, tag, place)), one, False)
+        spans = joined_spans(doc[repeated], tag[repeated], place[repeated], np.ones(len(repeated), np.int64))
         none = np.zeros(len(spans[0]), np.int64)
         yield record(none, none, *spans, True)
 
@@ -202,14 +199,14 @@ def settle_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: tuple[np.ndarray, ...] = ()
 
     def compared(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        digit, rest, doc, place, suffixes = rows
-        order, opens, repeats = earliest(digit, rest, doc=doc, place=place)
-        digit, rest, doc, place, suffixes = (x[order] for x in rows)
+        digit, rest, doc, tag, place, suffixes = rows
+        order, opens, repeats = earliest(digit, rest, doc=doc, tag=tag, place=place)
+        digit, rest, doc, tag, place, suffixes = (x[order] for x in rows)
         group = np.cumsum(np.concatenate([[True], digit[1:] != digit[:-1]])[: len(digit)]) - 1
         several = np.bincount(group, opens)[group] > 1 if len(group) else opens
         told = (suffixes > 0) & (opens & several | repeats)
         digit = np.where(repeats, 0, digit)
-        return record(digit[told], rest[told], doc[told], place[told], suffixes[told], True)
+        return record(*(x[told] for x in (digit, rest, doc, tag, place, suffixes)), True)
 
     for batch in batches:
         settled_before = batch["suffixes"].to_numpy() < 0
@@ -231,11 +228,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def by_text(rows: DataFrame) -> DataFrame:
     """Rows gathered per text, as structs of start, suffixes and digit (zero: a repeated span)."""
-    run = F.struct(
-        F.shiftright("place", TAG_BITS).alias("start"), F.abs("suffixes").cast("long").alias("suffixes"), "digit"
-    )
-    tag = F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("tag")
-    return rows.groupBy("doc", tag).agg(F.collect_list(run).alias("runs"))
+    run = F.struct(F.col("place").alias("start"), F.abs("suffixes").cast("long").alias("suffixes"), "digit")
+    return rows.groupBy("doc", "tag").agg(F.collect_list(run).alias("runs"))
 
 
 def without_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
@@ -255,9 +249,11 @@ def without_repeats(documents: DataFrame, length: int = 100, whole_characters: b
         raise ValueError(f"length must be at least {2 * GRAM} bytes")
     ship_library(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
+    doc = F.coalesce("doc_id", F.lit(NO_ID)).alias("doc")
+    unique_ids = documents.groupBy(doc).count().where("count > 1").isEmpty()
     texts = documents.select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
-        F.xxhash64(text).bitwiseAND((1 << TAG_BITS) - 1).alias("tag"),
+        doc,
+        (F.lit(0).cast("long") if unique_ids else F.xxhash64(text)).alias("tag"),
         text.cast("binary").alias("text"),
     )
     runs = materialise(by_text(settle(texts.mapInArrow(lambda batches: settle_runs(batches, length), ROW))))

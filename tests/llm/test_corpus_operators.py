@@ -131,6 +131,17 @@ def test_repeated_passages_equal_a_scan_of_every_window(documents, rows):
     assert all(bytes(r.kept).decode("utf-8") is not None for r in whole)
 
 
+def test_many_texts_without_an_id_keep_what_repeats_nowhere(spark):
+    draw = random.Random(7)
+    unique = [(None, "".join(draw.choices("abcdefgh ", k=draw.randint(100, 400)))) for _ in range(3000)]
+    passage = "".join(draw.choices("ijklmnop ", k=150))
+    sharing = [(None, f"{n:05d}{passage}") for n in range(1000)]
+    found = repeats.without_repeats(spark.createDataFrame(unique + sharing, TEXTS), whole_characters=True).collect()
+    kept = Counter(bytes(r.kept).decode() for r in found)
+    assert all(kept[text] == 1 for _, text in unique)
+    assert sum(passage in text for text in kept) == 1
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, documents, rows):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     encoded = pieces.encode_pieces(documents, PIECES)
