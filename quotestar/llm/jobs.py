@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestar.llm import licences, outliers, packing, pieces, repeats, simhash, token_counts, winnowing
+from quotestar.llm import classifier, licences, outliers, packing, pieces, repeats, simhash, token_counts, winnowing
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,16 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, learned from two thirds of the labelled ones.
+
+    ``held_out`` documents are never learned from, whether they are labelled or not.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    scores = classifier.score_texts(docs, classifier.train_classifier(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
