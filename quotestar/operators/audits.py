@@ -13,10 +13,13 @@ from quotestar.operators.landing import (
     current_landings,
     landing_validity,
     latest_landing_per_file,
-    staged_bars,
+    route_typed,
+    split_routes,
     typed_lines,
 )
+from quotestar.operators.star import number_dates
 from quotestar.schemas import BAR_FIELDS
+from quotestar.session import written
 
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,10 +32,26 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
             .where((F.col("row_count") > 1) | any_null))
 
 
-def orphan_keys(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """Each non-NULL fact key missing from the dimension, with its fact row count."""
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.join(dim.select(F.col(dim_key or key).alias(key)), key, "left_anti")
+def missing_keys(counts: DataFrame, dim: DataFrame, dim_key: str) -> DataFrame:
+    """The rows of ``counts`` whose ``symbol`` is not NULL and missing from a dimension's key column."""
+    return counts.where(F.col("symbol").isNotNull()).join(dim.select(F.col(dim_key).alias("symbol")), "symbol", "left_anti")
+
+
+def staged_bar_counts(staged: DataFrame) -> DataFrame:
+    """Staged bars per ``kind``, ``trade_date`` and ``symbol``: what the fact audits need, in one pass.
+
+    In a single transform every date has one key, so the fact holds as many rows per date key and
+    symbol as were staged per date and symbol.
+    """
+    return staged.groupBy("kind", "trade_date", "symbol").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def fact_violations(counts: DataFrame) -> DataFrame:
+    """:func:`key_violations` of both facts of one transform, from :func:`staged_bar_counts`."""
+    dates = number_dates(counts.select(F.col("trade_date").alias("calendar_date")).distinct())
+    dates = F.broadcast(dates.select("date_key", F.col("calendar_date").alias("trade_date")))  # one row a day
+    bad = counts.where((F.col("row_count") > 1) | F.col("symbol").isNull())
+    return bad.join(dates, "trade_date").select(F.col("kind").alias("fact"), "date_key", "symbol", "row_count")
 
 
 def landed_file_inventory(lines: DataFrame) -> DataFrame:
@@ -73,7 +92,7 @@ def load_reconciliation(lines: DataFrame) -> DataFrame:
     a date, put in the fact, or absorbed by an equal or winning line. The windows see one row per
     landing, not its lines.
     """
-    typed = typed_lines(lines)
+    typed = written(typed_lines(lines), "typed-lines")
     landings = typed.groupBy("kind", "run_date", "file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("invalid"),
         F.count_if(F.col("trade_date").isNull()).alias("undated"))
@@ -88,7 +107,7 @@ def load_reconciliation(lines: DataFrame) -> DataFrame:
     counts = landings.groupBy("kind", "run_date").agg(
         F.sum("lines").alias("landed_lines"), total("lines", "replaced").alias("replaced_lines"),
         total("lines", "rejected").alias("rejected_lines"), total("undated", "staged").alias("undated_lines"))
-    staged = staged_bars(lines)
+    staged = split_routes(route_typed(typed))[0]
     facts = [latest_bars(staged.where(F.col("kind") == kind)).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("fact_rows")).withColumn("kind", F.lit(kind)) for kind in ("stock", "index")]
     joined = counts.join(facts[0].unionByName(facts[1]), ["kind", "run_date"], "left").fillna(0, ["fact_rows"])
@@ -169,13 +188,15 @@ def archive_mismatch(stock_lines: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def missed_weeks(stock_lines: DataFrame) -> DataFrame:
-    """Sundays strictly between a watchlist's first and last stock run with no stock file."""
+    """Sundays strictly between a watchlist's first and last stock run on which it has no stock file.
+
+    Runs themselves may have been on any day of the week.
+    """
     runs = stock_lines.select("watchlist_id", "run_date").distinct()
-    w = Window.partitionBy("watchlist_id").orderBy("run_date")
-    gaps = runs.withColumn("_prev", F.lag("run_date").over(w)).where(F.datediff("run_date", "_prev") > 7)
-    missing = gaps.select("watchlist_id", F.explode(F.sequence(
-        F.date_add("_prev", 7), F.date_sub("run_date", 7), F.expr("INTERVAL 7 DAYS"))).alias("run_date"))
-    return missing.join(runs, ["watchlist_id", "run_date"], "left_anti")
+    spans = runs.groupBy("watchlist_id").agg(
+        F.next_day(F.min("run_date"), "Sun").alias("first"), F.date_sub(F.max("run_date"), 1).alias("last"))
+    sundays = F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("run_date")
+    return spans.where("first <= last").select("watchlist_id", sundays).join(runs, ["watchlist_id", "run_date"], "left_anti")
 
 
 def files_to_repair(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,12 @@ def price_series(lines: DataFrame, kind: str) -> DataFrame:
 
     ``lines`` are the landed lines of that kind only: bars of the other kind matter to date keys alone.
     """
-    return latest_bars(staged_bars(lines)).select(
+    return fact_series(staged_bars(lines), kind)
+
+
+def fact_series(staged: DataFrame, kind: str) -> DataFrame:
+    """:func:`price_series` from staged bars of one kind."""
+    return latest_bars(staged).select(
         F.col("trade_date").alias("calendar_date"), F.col("symbol").alias(symbol_column(kind)),
         F.col("open").alias("open_price"), F.col("close").alias("close_price"),
         F.col("high").alias("high_price"), F.col("low").alias("low_price"), "volume")
@@ -100,7 +105,7 @@ def incremental_star(lines: DataFrame, company_info: DataFrame, indices_info: Da
     keys = F.broadcast(dates.select("date_key", "calendar_date"))
     out = {"date_dimension": dates}
     for kind in ("stock", "index"):
-        out[f"{kind}_fact"] = price_series(lines.where(F.col("kind") == kind), kind).join(keys, "calendar_date")
+        out[f"{kind}_fact"] = fact_series(staged.where(F.col("kind") == kind), kind).join(keys, "calendar_date")
     comp = latest_company(company_info.join(F.broadcast(run_dates), "run_date", "left_semi"))
     out["stock_dimension"] = comp.select(F.col("symbol").alias("stock_symbol"), F.col("name").alias("company_name"),
                                          "industry", "sector")

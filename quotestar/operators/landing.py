@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotestar.functions.casting import cast_bar_text
 from quotestar.functions.ordering import pick_first
+from quotestar.session import written
 
 LINE_KEYS = ["kind", "file_name", "watchlist_id", "run_date", "landed_at", "line_no"]
 
@@ -45,10 +46,14 @@ def route_lines(lines: DataFrame) -> DataFrame:
 
     A landing with any invalid line stages none of its lines: its invalid lines are routed to
     quarantine (keeping line number and reason) and its valid lines are dropped. Lines of older
-    landings are dropped too. One pass over the lines serves every staging table: the typed
-    lines meet one small row per file (its latest landing and whether all of it is valid).
+    landings are dropped too. One pass over the lines serves every staging table: they are typed and
+    written once, and then meet one small row per file (its latest landing and whether all of it is valid).
     """
-    typed = typed_lines(lines)
+    return route_typed(written(typed_lines(lines), "typed-lines"))
+
+
+def route_typed(typed: DataFrame) -> DataFrame:
+    """:func:`route_lines` for lines typed before. They are read twice, so pass a table that is written."""
     latest = pick_first(landing_validity(typed), ["file_name"], [("landed_at", "desc")])
     routed = typed.join(latest.select("file_name", "landed_at", "all_valid"), ["file_name", "landed_at"])
     route = (F.when(F.col("all_valid"), F.col("kind"))
@@ -61,7 +66,10 @@ def stage_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Staged rows keep the line keys and the typed bar columns; repeated lines stay repeated.
     """
-    routed = route_lines(lines)
+    return split_routes(route_lines(lines))
+
+
+def split_routes(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
     staged = routed.where(F.col("route") != "quarantine").drop("route", "valid", "reject_reason")
     quarantined = routed.where(F.col("route") == "quarantine").drop("route")
     return staged, quarantined

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotestar.operators import audits, history, star
 from quotestar.operators.landing import current_landings, staged_bars, typed_lines
-from quotestar.session import apply_conf
+from quotestar.session import apply_conf, written
 from quotestar.sources import tables as src
 
 CAST_COLUMNS = ["kind", "file_name", "landed_at", "line_no", "symbol", "trade_date", "open", "high", "low",
@@ -82,24 +82,13 @@ def approx_distinct_symbols_per_day(spark: SparkSession, data_dir: str) -> DataF
     return audits.distinct_symbols_per_day(_lines(spark, data_dir))
 
 
-def _append_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The tables of one append-mode transform over all staged data, as DataFrames."""
-    staged = staged_bars(_lines(spark, data_dir))
-    dates = star.date_dimension(staged)
-    return {
-        "stock_fact": star.price_fact(staged.where(F.col("kind") == "stock"), dates, "stock"),
-        "index_fact": star.price_fact(staged.where(F.col("kind") == "index"), dates, "index"),
-        "stock_dimension": star.stock_dimension(src.company_info(spark, data_dir)),
-        "market_index_dimension": star.market_index_dimension(src.indices_info(spark, data_dir)),
-    }
+def _bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.staged_bar_counts(staged_bars(_lines(spark, data_dir)))
 
 
 def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _append_star(spark, data_dir)
-    stock = audits.key_violations(s["stock_fact"].withColumnRenamed("stock_symbol", "symbol"), ["date_key", "symbol"])
-    index = audits.key_violations(s["index_fact"].withColumnRenamed("index_symbol", "symbol"), ["date_key", "symbol"])
-    return (stock.select(F.lit("stock").alias("fact"), "*")
-            .unionByName(index.select(F.lit("index").alias("fact"), "*")))
+    """Keys (date key, symbol) that both facts hold more than once, or with a NULL symbol, after one transform."""
+    return audits.fact_violations(written(_bar_counts(spark, data_dir), "bar-counts"))
 
 
 def dimension_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +103,9 @@ def dimension_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_fact_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _append_star(spark, data_dir)
-    stock = audits.orphan_keys(s["stock_fact"], s["stock_dimension"], "stock_symbol")
-    index = audits.orphan_keys(s["index_fact"], s["market_index_dimension"], "index_symbol")
-    return (stock.select(F.lit("stock").alias("fact"), F.col("stock_symbol").alias("symbol"), "row_count")
-            .unionByName(index.select(F.lit("index").alias("fact"), F.col("index_symbol").alias("symbol"), "row_count")))
+    """Fact symbols that their dimension lacks, with their fact rows."""
+    dated = _bar_counts(spark, data_dir).where("trade_date is not null")
+    counts = dated.groupBy(F.col("kind").alias("fact"), "symbol").agg(F.sum("row_count").alias("row_count"))
+    stock = audits.missing_keys(counts.where("fact = 'stock'"), src.company_info(spark, data_dir), "symbol")
+    index = audits.missing_keys(counts.where("fact = 'index'"), src.indices_info(spark, data_dir), "symbol")
+    return stock.unionByName(index).select("fact", "symbol", "row_count")

@@ -2,16 +2,21 @@
 
 Layout under ``root`` (any Hadoop file system URI)::
 
-    staging/bars/route=<table>/batch=<token>/     the two bar staging tables and the quarantine
+    staging/bars/route=<table>/trade_month=<yyyyMM>/batch=<token>/
+                                                   the two bar staging tables and the quarantine
                                                    (rejected landings' bad lines and reasons),
                                                    written together in one pass over the lines
     staging/<lookup table>/batch=<token>/          the two lookup staging tables
-    staging/_batches/run_date=<R>/                 commit marker: the batch token in force for R
+    staging/_batches/                              commit markers: the batch token in force for a run
+                                                   date, and the trade months that it has bars of
     <database>/<table>/                            the five star tables (plus load lineage)
 
 A batch becomes visible only when its marker is written, last; a rerun of R writes a new token
 and then replaces R's marker, so readers switch from the old batch to the new one at once.
 
+A load reads only what it changes: the markers name the months that a run date's bars fall in, and
+months are folders, so neither older months' files nor their folders are looked at.
+
 Two transform modes:
 
 * ``append`` (:meth:`Warehouse.populate_star_append`) repeats the classic script: every run
@@ -51,8 +56,10 @@ BAR_STAGING = {"stock": "stock_data_staging", "index": "index_data_staging"}
 # Tables written by one routed write of the landed lines (route value -> table).
 ROUTES = {**BAR_STAGING, "quarantine": "quarantine"}
 LOOKUP_STAGING = {"company": "company_info_staging", "index": "indices_info_staging"}
-# ``has_lines``: whether bar files landed on the run date, or lookup files only.
-MARKER_DDL = "run_date DATE, batch STRING, committed_at TIMESTAMP, has_lines BOOLEAN"
+# ``has_lines``: whether bar files landed on the run date, or lookup files only. ``months``: the trade
+# months of its staged bars, undated ones aside.
+MARKER_DDL = "run_date DATE, batch STRING, committed_at TIMESTAMP, has_lines BOOLEAN, months ARRAY<INT>"
+UNDATED = 0  # stands for the month of bars without a date
 FACTS = {"stock": "stock_price_fact", "index": "market_index_fact"}
 STAGED_BAR_COLUMNS = ["file_name", "landed_at", "line_no", *TYPED_BAR_COLUMNS]
 # Incremental facts also keep the bar's date, the run date it came from and its adjusted close,
@@ -107,7 +114,10 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self._create_table(f"{database}.committed", MARKER_DDL, self.staging_path("_batches"), None)
         for name, ddl in STAGING_DDL.items():
-            self._create_table(f"{database}.{name}_batches", ddl + ", batch STRING", self.staging_path(name), "batch")
+            parts = {"trade_month": "INT"} if name in ROUTES.values() else {}
+            parts |= {"batch": "STRING"}
+            columns = ", ".join([ddl, *(f"{part} {kind}" for part, kind in parts.items())])
+            self._create_table(f"{database}.{name}_batches", columns, self.staging_path(name), ", ".join(parts))
             columns = ", ".join(column.split()[0] for column in ddl.replace("(20,10)", "").split(", "))
             self.spark.sql(f"""
                 CREATE OR REPLACE VIEW {database}.{name} AS
@@ -146,16 +156,38 @@ class Warehouse:
         # One row per run date (about 52 a year): small enough to plan with.
         return marks.select("run_date", "batch", "has_lines").collect()
 
-    def staged(self, table: str, run_dates: Iterable[dt.date] | None = None) -> DataFrame:
-        """Rows of a staging table from committed batches only.
+    def touched_months(self, run_dates: Iterable[dt.date]) -> list[int]:
+        """The trade months of all bars ever staged for some run dates, superseded batches included.
+
+        Only these months of a fact can change when the run dates are loaded or loaded again.
+        """
+        marks = self._read(self.staging_path("_batches"), MARKER_DDL).where(F.col("run_date").isin(list(run_dates)))
+        return sorted(row.month for row in marks.select(F.explode("months").alias("month")).distinct().collect())
+
+    def _read_months(self, table: str, months: Iterable[int] | None) -> DataFrame:
+        """A bar staging table's batches, or only the folders of some trade months."""
+        path, ddl = self.staging_path(table), STAGING_DDL[table] + ", trade_month INT, batch STRING"
+        if months is None:
+            return self._read(path, ddl)
+        folders = [folder for folder in (f"{path}/trade_month={month}" for month in months) if self._exists(folder)]
+        if not folders:
+            return self.spark.createDataFrame([], T._parse_datatype_string(ddl))
+        return self.spark.read.schema(ddl).option("basePath", path).parquet(*folders)
+
+    def staged(self, table: str, run_dates: Iterable[dt.date] | None = None,
+               months: Iterable[int] | None = None) -> DataFrame:
+        """Rows of a staging table from committed batches only; of bar tables, those of some trade months.
 
         The batch list prunes partitions; the (run_date, batch) pairs in force, one per run
         date, then keep only each run date's current batch.
         """
-        ddl = STAGING_DDL[table] + ", batch STRING"
         pairs = self._in_force(run_dates)
         tokens = sorted({p.batch for p in pairs})
-        rows = self._read(self.staging_path(table), ddl).where(F.col("batch").isin(tokens))
+        if table in ROUTES.values():
+            rows = self._read_months(table, months).drop("trade_month")
+        else:
+            rows = self._read(self.staging_path(table), STAGING_DDL[table] + ", batch STRING")
+        rows = rows.where(F.col("batch").isin(tokens))
         keep = self.spark.createDataFrame([(p.run_date, p.batch) for p in pairs], "run_date DATE, batch STRING")
         rows = rows.join(F.broadcast(keep), ["run_date", "batch"], "left_semi")
         return rows.drop("batch")
@@ -186,36 +218,48 @@ class Warehouse:
         # Staged bars of both kinds and quarantined lines leave in one write, so the lines are
         # read, typed and checked once; each table reads its columns from its route folder.
         route_table = F.create_map(*[F.lit(x) for kv in ROUTES.items() for x in kv])
+        month = F.when(F.col("route") != "quarantine", month_number(F.col("trade_date")))
         routed = route_lines(lines).select(
-            *STAGED_BAR_COLUMNS, "kind", "reject_reason", "run_date",
-            route_table[F.col("route")].alias("route"), F.lit(token).alias("batch"))
-        routed.write.mode("append").partitionBy("route", "batch").parquet(self.path("staging", "bars"))
+            *STAGED_BAR_COLUMNS, "kind", "reject_reason", "run_date", route_table[F.col("route")].alias("route"),
+            F.coalesce(month, F.lit(UNDATED)).alias("trade_month"), F.lit(token).alias("batch"))
+        # Rows of one month come together, so that a folder gets few files; large months stay split.
+        dealt = routed.hint("rebalance", "route", "trade_month")
+        parts = ["route", "trade_month", "batch"]
+        dealt.write.mode("append").partitionBy(*parts).parquet(self.path("staging", "bars"))
         lookups = {"company": company_info.select("symbol", "name", "sector", "industry", "run_date"),
                    "index": indices_info.select("symbol", "name", "description", "run_date")}
         for kind, table in LOOKUP_STAGING.items():
             self._write_batch(lookups[kind].where(F.col("run_date").isin(run_dates)), table, token)
+        months = self._batch_months(token)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marker = self.spark.createDataFrame(
-            [(r, token, now, r in landed) for r in run_dates], MARKER_DDL)
+            [(r, token, now, r in landed, months.get(r, [])) for r in run_dates], MARKER_DDL)
         marker.coalesce(1).write.mode("append").parquet(self.staging_path("_batches"))
         self.refresh_staging()
         return token
 
+    def _batch_months(self, token: str) -> dict[dt.date, list[int]]:
+        """The trade months that a new batch holds, per run date: one or two for a weekly run."""
+        ddl = "run_date DATE, route STRING, trade_month INT, batch STRING"
+        rows = self._read(self.path("staging", "bars"), ddl).where((F.col("batch") == token) & (F.col("trade_month") != UNDATED))
+        found = rows.groupBy("run_date").agg(F.collect_set("trade_month").alias("months")).collect()
+        return {row.run_date: sorted(row.months) for row in found}
+
     def _write_batch(self, rows: DataFrame, table: str, token: str) -> None:
         (rows.withColumn("batch", F.lit(token)).write.mode("append")
          .partitionBy("batch").parquet(self.staging_path(table)))
 
     def quarantine(self, run_dates: Iterable[dt.date] | None = None) -> DataFrame:
         ddl = ("kind STRING, file_name STRING, landed_at TIMESTAMP_NTZ, line_no INT, reject_reason STRING, "
-               "run_date DATE, batch STRING")
+               "run_date DATE, trade_month INT, batch STRING")
         pairs = self._in_force(run_dates)
         keep = self.spark.createDataFrame([(p.run_date, p.batch) for p in pairs], "run_date DATE, batch STRING")
         return (self._read(self.staging_path("quarantine"), ddl)
-                .join(F.broadcast(keep), ["run_date", "batch"], "left_semi").drop("batch"))
+                .join(F.broadcast(keep), ["run_date", "batch"], "left_semi").drop("batch", "trade_month"))
 
-    def staged_bars(self, run_dates: Iterable[dt.date] | None = None) -> DataFrame:
+    def staged_bars(self, run_dates: Iterable[dt.date] | None = None, months: Iterable[int] | None = None) -> DataFrame:
         """Committed staged bars of both kinds with a ``kind`` column."""
-        frames = [self.staged(t, run_dates).withColumn("kind", F.lit(k)) for k, t in BAR_STAGING.items()]
+        frames = [self.staged(t, run_dates, months).withColumn("kind", F.lit(k)) for k, t in BAR_STAGING.items()]
         return frames[0].unionByName(frames[1])
 
     # ------------------------------------------------------------------ append mode
@@ -256,16 +300,14 @@ class Warehouse:
         if run_dates is None:
             run_dates = [r.run_date for r in self._in_force(None) if r.has_lines]
         run_dates = sorted(run_dates)
-        bars = self.staged_bars(run_dates)
-        earlier = sorted(set(self.loaded_run_dates()) - set(run_dates))
-        before = self.staged_bars(earlier) if earlier else bars.limit(0)
+        months = self.touched_months(run_dates)
         self.ensure_star()
-        self._upsert_dates(bars)
+        self._upsert_dates(self.staged_bars(run_dates, [*months, UNDATED]))
         self._upsert_lookups(run_dates)
         dates = self.spark.read.parquet(self.path(self.database, "_date_arrivals"))
-        for kind in FACTS:
-            of_kind = F.col("kind") == kind
-            self._upsert_fact(kind, run_dates, bars.where(of_kind), before.where(of_kind), dates)
+        loaded = sorted({*self.loaded_run_dates(), *run_dates})
+        for kind, table in BAR_STAGING.items():
+            self._upsert_fact(kind, self.staged(table, loaded, months), months, dates)
         log = self.spark.createDataFrame([(r,) for r in run_dates], "run_date DATE")
         log.coalesce(1).write.mode("append").parquet(self.path(self.database, "_loads"))
         self.refresh()
@@ -306,24 +348,15 @@ class Warehouse:
                 name = "market_index_dimension"
             dim.write.mode("overwrite").parquet(self.star_path(name))
 
-    def _upsert_fact(self, kind: str, run_dates: list[dt.date], bars: DataFrame, before: DataFrame,
-                     dates: DataFrame) -> None:
-        """Rebuild the trade months of a fact that a load touches, from staging.
+    def _upsert_fact(self, kind: str, bars: DataFrame, months: list[int], dates: DataFrame) -> None:
+        """Rebuild some trade months of a fact from ``bars``, the staged ones of these months.
 
-        ``bars`` are those of ``run_dates``, ``before`` those of run dates loaded earlier. A month is
-        touched if it gets a bar, or if it holds one of an earlier load of the same run dates. The
-        fact itself keeps one version per bar, so it can't tell which one a dropped bar had replaced.
+        ``bars`` are those of all loaded run dates, because the fact keeps one version per bar: it can't
+        tell which one a bar had replaced that a new landing of the same run date now lacks.
         """
         path = self.star_path(FACTS[kind])
         sym = symbol_column(kind)
-        month = month_number(F.col("trade_date")).alias("trade_month")
-        months, old = bars.select(month).distinct(), None
-        if self._exists(path):
-            old = self._read(path, FACT_STORE_DDL[kind])
-            months = months.union(old.where(F.col("loaded_run_date").isin(run_dates)).select("trade_month")).distinct()
-        months = months.checkpoint()
-        versions = bars.unionByName(before).withColumn("trade_month", month)
-        candidates = inc.latest_bars(versions.join(F.broadcast(months), "trade_month", "left_semi").drop("trade_month"))
+        candidates = inc.latest_bars(bars)
         keyed = candidates.join(F.broadcast(dates.select("date_key", F.col("calendar_date").alias("trade_date"))),
                                 "trade_date")
         fact = keyed.select(
@@ -333,10 +366,11 @@ class Warehouse:
             F.col("run_date").alias("loaded_run_date"), "adj_close",
             month_number(F.col("trade_date")).alias("trade_month"),
         ).checkpoint()
-        emptied = months.where("trade_month is not null").join(fact.select("trade_month"), "trade_month", "left_anti")
-        whole = old is not None and not emptied.isEmpty()
+        left = {row.trade_month for row in fact.select("trade_month").distinct().collect()}
+        whole = any(self._exists(f"{path}/trade_month={month}") for month in months if month not in left)
         if whole:  # replacing partitions can't remove one, so the fact is written anew
-            fact = old.join(F.broadcast(months), "trade_month", "left_anti").select(fact.columns).union(fact).checkpoint()
+            old = self._read(path, FACT_STORE_DDL[kind]).where(~F.col("trade_month").isin(months))
+            fact = old.select(fact.columns).union(fact).checkpoint()
         write_clustered(fact, path, sym, whole)
 
     def fact(self, kind: str) -> DataFrame:

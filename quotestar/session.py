@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins at run time (a shuffle side that turns out
 # small becomes a broadcast, skewed partitions are split, small shuffle partitions coalesced).
@@ -61,3 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/quotestar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once, into a new scratch folder, and read it back.
+
+    For tables that cost much to derive and are read several times; readers then take only the
+    columns that they need, and a lost executor repeats none of the work before.
+    """
+    folder = scratch_dir(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
