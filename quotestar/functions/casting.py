@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestar.schemas import BAR_SYMBOL_WIDTH, PRICE_FIELDS, PRICE_SQL
+from quotestar.schemas import BAR_FIELDS, BAR_SYMBOL_WIDTH, PRICE_FIELDS, PRICE_SQL
 
-# Accepted text shapes, to the very end: \z, unlike $, allows no final line break. Prices: optional sign, digits, optional point and digits.
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Accepted text shapes, to the very end: \z, unlike $, allows no final line break. Prices: optional sign, up to
+# ten digits, optional point and digits.
+PRICE_PATTERN = r"^[+-]?[0-9]{1,10}(\.[0-9]+)?\z"
 # Dates: yyyy-MM-dd, optionally followed by a midnight time.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 # Volumes: a whole number, optionally written with a zero fraction.
-VOLUME_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
-MAX_INTEGER_DIGITS = 10
+VOLUME_PATTERN = r"^([+-]?[0-9]+)(?:\.0+)?\z"
 
 
 def empty_as_null(c: Column) -> Column:
@@ -27,22 +27,17 @@ def empty_as_null(c: Column) -> Column:
 
 def price_from_text(text: Column) -> Column:
     """Decimal(20,10) from plain decimal text, rounded half up; NULL when the text is not valid."""
-    integer_digits = F.length(F.regexp_extract(text, r"^[+-]?([0-9]+)", 1))
-    ok = text.rlike(PRICE_PATTERN) & (integer_digits <= MAX_INTEGER_DIGITS)
-    return F.when(ok, text.try_cast(PRICE_SQL))
+    return F.when(text.rlike(PRICE_PATTERN), text.try_cast(PRICE_SQL))
 
 
 def date_from_text(text: Column) -> Column:
     """Date from yyyy-MM-dd text (optionally with ' 00:00:00'); NULL when not a real date."""
-    ok = text.rlike(DATE_PATTERN)
-    return F.when(ok, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def volume_from_text(text: Column) -> Column:
     """Bigint from whole-number text ('100.0' is 100); NULL when not whole or beyond 64 bits."""
-    ok = text.rlike(VOLUME_PATTERN)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(ok, whole.try_cast("bigint"))
+    return F.regexp_extract(text, VOLUME_PATTERN, 1).try_cast("bigint")  # no match gives an empty text, and that NULL
 
 
 def cast_bar_text(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -54,29 +49,24 @@ def cast_bar_text(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     valid and stay NULL; an empty field counts as NULL. No trimming; case is kept.
     """
     keep = keep or []
-    text = {c: empty_as_null(F.col(c)) for c in ["symbol", "date", *PRICE_FIELDS, "volume"]}
+    text = {c: empty_as_null(F.col(c)) for c in BAR_FIELDS}
     typed = {
         "symbol": F.when(F.octet_length(text["symbol"]) <= BAR_SYMBOL_WIDTH, text["symbol"]),
-        "trade_date": date_from_text(text["date"]),
+        "date": date_from_text(text["date"]),
         **{c: price_from_text(text[c]) for c in PRICE_FIELDS},
         "volume": volume_from_text(text["volume"]),
     }
-    problems = [
-        F.when(F.octet_length(text["symbol"]) > BAR_SYMBOL_WIDTH, F.lit("symbol over 10 bytes")),
-        F.when(text["date"].isNotNull() & typed["trade_date"].isNull(), F.lit("bad date")),
-        *[
-            F.when(text[c].isNotNull() & typed[c].isNull(), F.lit(f"bad {c}"))
-            for c in PRICE_FIELDS
-        ],
-        F.when(text["volume"].isNotNull() & typed["volume"].isNull(), F.lit("bad volume")),
-    ]
-    if "_corrupt_record" in df.columns:
-        problems.append(F.when(F.col("_corrupt_record").isNotNull(), F.lit("wrong number of fields")))
-    reason = F.concat_ws("; ", *problems)
-    out = df.select(
-        *[F.col(c) for c in keep],
-        *[typed[c].alias(c) for c in typed],
-        F.when(reason == "", F.lit(None).cast("string")).otherwise(reason).alias("reject_reason"),
+    # Values are typed in a step of their own, so that the checks below read them instead of typing anew.
+    corrupt = F.col("_corrupt_record").isNotNull() if "_corrupt_record" in df.columns else F.lit(False)
+    step = df.select(
+        *keep, corrupt.alias("corrupt"), *(value.alias(c) for c, value in typed.items()),
+        *(text[c].isNotNull().alias(f"has_{c}") for c in BAR_FIELDS))
+    reasons = {"symbol": f"symbol over {BAR_SYMBOL_WIDTH} bytes"} | {c: f"bad {c}" for c in BAR_FIELDS[1:]}
+    problems = [F.when(F.col(f"has_{c}") & F.col(c).isNull(), F.lit(reason)) for c, reason in reasons.items()]
+    problems.append(F.when(F.col("corrupt"), F.lit("wrong number of fields")))
+    out = step.select(
+        *keep, *(F.col(c).alias("trade_date" if c == "date" else c) for c in typed),
+        F.nullif(F.concat_ws("; ", *problems), F.lit("")).alias("reject_reason"),
     )
     return out.withColumn("valid", F.col("reject_reason").isNull())
 
