@@ -75,14 +75,19 @@ def quarantined_landings(lines: DataFrame) -> DataFrame:
     One bad line is enough to reject its landing. ``is_current`` tells whether the file still
     waits for a good landing.
     """
-    typed = cast_bar_text(lines.withColumn("line_text", line_text()), keep=[*LINE_KEYS, "line_text"])
-    # A reason names its field: "bad close", "symbol over 10 bytes".
-    fields = F.transform(F.split("reject_reason", "; "), lambda reason: F.regexp_replace(reason, "^bad | over .*", ""))
     latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("latest"))
-    return typed.where(~F.col("valid")).join(latest, "file_name").select(
+    return bad_lines(lines, LINE_KEYS).join(latest, "file_name").select(
         "file_name", "landed_at", "line_no", "kind", "watchlist_id", "run_date",
-        (F.col("landed_at") == F.col("latest")).alias("is_current"), F.array_join(fields, ",").alias("bad_fields"),
-        "line_text", "reject_reason")
+        (F.col("landed_at") == F.col("latest")).alias("is_current"), "bad_fields", "line_text", "reject_reason")
+
+
+def bad_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """The lines that strict typing rejects: ``keep``, ``bad_fields``, ``line_text`` and ``reject_reason``."""
+    typed = cast_bar_text(lines.withColumn("line_text", line_text()), keep=[*keep, "line_text"])
+    # A reason names its field: "bad close", "symbol over 10 bytes".
+    fields = F.transform(F.split("reject_reason", "; "), lambda reason: F.regexp_replace(reason, "^bad | over .*", ""))
+    return typed.where(~F.col("valid")).select(
+        *keep, F.array_join(fields, ",").alias("bad_fields"), "line_text", "reject_reason")
 
 
 def load_reconciliation(lines: DataFrame) -> DataFrame:

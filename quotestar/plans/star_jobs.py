@@ -19,9 +19,9 @@ from quotestar.functions.calendar import sundays, to_date
 from quotestar.functions.symbols import active_members, active_members_at
 from quotestar.operators import incremental as inc
 from quotestar.operators import star
-from quotestar.operators.audits import files_to_repair
+from quotestar.operators.audits import bad_lines, files_to_repair
 from quotestar.operators.extract import extract_again, extract_week, extract_weeks
-from quotestar.operators.landing import staged_bars
+from quotestar.operators.landing import current_landings, staged_bars
 from quotestar.plans.warehouse import (
     FACT_STORE_DDL,
     FACTS,
@@ -30,10 +30,17 @@ from quotestar.plans.warehouse import (
     read_months,
     write_clustered,
 )
-from quotestar.session import apply_conf, scratch_dir
+from quotestar.session import apply_conf, scratch_dir, written
 from quotestar.sources import csv_files
 from quotestar.sources import tables as src
-from quotestar.schemas import FACT_MEASURES, PRICE_FIELDS, symbol_column
+from quotestar.schemas import (
+    CSV_HEADER,
+    DATE_DIMENSION_COLUMNS,
+    FACT_MEASURES,
+    PRICE_FIELDS,
+    STAR_DDL,
+    symbol_column,
+)
 
 DEFAULT_RUN_DATE = "2020-01-05"
 STAGED_COLUMNS = ["kind", "file_name", "line_no", "symbol", "trade_date", *PRICE_FIELDS, "volume"]
@@ -79,6 +86,57 @@ def populate_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_dates(wh.table("stock_price_fact"), wh.table("date_dimension")).select(*FACT_OUTPUT)
 
 
+def populate_star_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every run date, run the transform's SQL script once, return all rows of the five tables."""
+    wh = _stage_everything(spark, data_dir, "script")
+    wh.run_populate_script()
+    return star_rows(wh)
+
+
+def star_rows(wh: Warehouse) -> DataFrame:
+    """All rows of the star, one table below the other, with ``table_name``; columns that a table lacks are NULL."""
+    renamed = {"stock_symbol": "symbol", "index_symbol": "symbol", "company_name": "name", "index_name": "name"}
+    tables = [wh.table(name).withColumnsRenamed(renamed).withColumn("table_name", F.lit(name)) for name in STAR_DDL]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select("table_name", *DATE_DIMENSION_COLUMNS, "symbol", "name", "industry", "sector", "description",
+                       *FACT_MEASURES)
+
+
+def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed files in force into one CSV file per kind and year, and name every bad line in them.
+
+    A line's number in the merged file follows from its place in its own file and from the sizes of the
+    files before, so bad lines are traced to where they came from without numbering a year in one task.
+    """
+    apply_conf(spark)
+    folder = scratch_dir(spark, "compacted")
+    lines = current_landings(src.bar_lines(spark, data_dir)).withColumn("year", F.year("run_date"))
+    lines = written(lines.withColumn("value", csv_files.csv_line()), "landings-in-force")
+    order = ["run_date", "file_name", "line_no", "value"]
+    files = lines.groupBy("kind", "year", "run_date", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+    headers = files.select("kind", "year").distinct().withColumns(
+        {"part": F.lit(0), "value": F.lit(",".join(CSV_HEADER)), **{name: F.lit(None) for name in order[:3]}})
+    parts = headers.unionByName(lines.select("kind", "year", F.lit(1).alias("part"), *order))
+    # One file each is the purpose here; the rows are sorted on disk if they don't fit in memory.
+    parts = parts.repartition("kind", "year").sortWithinPartitions("kind", "year", "part", *map(F.asc_nulls_first, order))
+    parts.select("kind", "year", "value").write.partitionBy("kind", "year").text(folder)
+
+    earlier = Window.partitionBy("kind", "year").orderBy(*map(F.asc_nulls_first, order[:2]))
+    before = F.sum("lines").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    before = files.select("kind", "year", "run_date", "file_name", F.coalesce(before, F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy("kind", "file_name", "run_date").orderBy(*map(F.asc_nulls_first, order[2:])))
+    places = lines.withColumn("own", own).join(before, ["kind", "year", "run_date", "file_name"]).select(
+        "kind", "year", (F.col("before") + F.col("own") + 1).alias("line_no"),
+        F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line_no"))
+
+    records = csv_files.numbered_records(csv_files.with_places(spark.read.text(folder))).where("line_no > 1")
+    kind, year = (F.regexp_extract("path", "/kind=([^/]+)/year=([^/]+)/", group) for group in (1, 2))
+    read = records.select(kind.alias("kind"), year.try_cast("int").alias("year"), F.col("line_no").cast("long").alias("line_no"),
+                          csv_files.record_fields().alias("fields")).select("kind", "year", "line_no", "fields.*")
+    return bad_lines(read, ["kind", "year", "line_no"]).join(places, ["kind", "year", "line_no"]).select(
+        "kind", "year", "line_no", "source_file", "source_line_no", "bad_fields", "line_text")
+
+
 def append_replay_counts(spark: SparkSession, data_dir: str, transforms: int = 3) -> DataFrame:
     """Row counts of the five star tables after 1, 2, ... append-mode transforms."""
     wh = _stage_everything(spark, data_dir, "replay")
@@ -351,7 +409,7 @@ def stage_weeks(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: li
         csv_files.land_bars(spark, bars.where(of_kind), landing, kind, active.where(of_kind))
     lines = None
     for kind in ("stock", "index"):
-        k = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", kind).where(F.col("run_date").isin(run_dates))
+        k = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", run_dates)
         lines = k if lines is None else lines.unionByName(k)
     comp, idx = (
         csv_files.through_files(lookups_as_of_dates(table, run_dates), wh.path("landing", f"{name}-{uuid.uuid4().hex}"))
@@ -383,7 +441,7 @@ def repair(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
         csv_files.land_bars(spark, bars, landing, kind, files)
         run_dates |= {row.run_date for row in files.select("run_date").distinct().collect()}
         if not files.isEmpty():
-            again = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data", kind)
+            again = csv_files.read_bars_csv(spark, f"{landing}/{kind}_data")
             lines = lines.unionByName(again, allowMissingColumns=True)
     if run_dates:
         wh.stage(lines, src.company_info(spark, data_dir), src.indices_info(spark, data_dir), sorted(run_dates))
@@ -405,4 +463,3 @@ def backfill_weeks(spark: SparkSession, data_dir: str, first: str = "2019-01-06"
     else:
         run_elt(spark, data_dir, wh, weeks)
     return wh.fact("stock").select(*FACT_OUTPUT)
-

@@ -33,6 +33,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -283,6 +284,15 @@ class Warehouse:
             fact.write.mode("append").parquet(self.star_path(FACTS[kind]))
         self.refresh()
 
+    def run_populate_script(self) -> None:
+        """:meth:`populate_star_append` as the SQL script beside this module, over tables by name."""
+        self.ensure_staging()
+        self.refresh_staging()
+        self.ensure_star()
+        script = Path(__file__).with_name("populate_star.sql").read_text()
+        self.spark.sql(script.format(star=self.database, staging=f"staging_{self.database}"))
+        self.refresh()
+
     def refresh(self) -> None:
         for name in STAR_DDL:
             if self.spark.catalog.tableExists(f"{self.database}.{name}"):

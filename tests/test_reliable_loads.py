@@ -40,14 +40,14 @@ def test_landing_keeps_every_line_in_one_file_per_watchlist(spark):
     csv_files.land_bars(spark, _bars(spark, [1], other), root, "stock", _expected(spark, (other, 1)))
     pairs = _expected(spark, (RUN_DATE, 1), (RUN_DATE, 2), (RUN_DATE, 3))
     csv_files.land_bars(spark, _bars(spark, [1, 2]).repartition(8), root, "stock", pairs)
-    lines = csv_files.read_bars_csv(spark, f"{root}/stock_data", "stock")
+    lines = csv_files.read_bars_csv(spark, f"{root}/stock_data")
     assert lines.count() == 60
     assert lines.select("file_name", "landed_at").distinct().count() == 3
     files = spark.read.text(f"{root}/stock_data").select(F.col("_metadata.file_path")).distinct()
     assert files.count() == 4  # watchlist 3 has a header only
     # A rerun with fewer watchlists leaves nothing of the others, and spares the other run date.
     csv_files.land_bars(spark, _bars(spark, [2]), root, "stock", _expected(spark, (RUN_DATE, 2)))
-    left = csv_files.read_bars_csv(spark, f"{root}/stock_data", "stock").groupBy("run_date", "watchlist_id").count()
+    left = csv_files.read_bars_csv(spark, f"{root}/stock_data").groupBy("run_date", "watchlist_id").count()
     assert {tuple(row) for row in left.collect()} == {(RUN_DATE, 2, 20), (other, 1, 20)}
 
 
