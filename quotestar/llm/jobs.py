@@ -26,8 +26,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids and the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.encode_pieces(read_documents(spark, data_dir), model), model)
+    return pieces.piece_round_trips(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
 
 
 def fingerprint_edit_resistance(spark: SparkSession, data_dir: str) -> DataFrame:

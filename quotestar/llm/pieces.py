@@ -26,10 +26,11 @@ from quotestar.llm.workers import ship_library
 
 # Encoded parts that a worker remembers, which bounds its memory. It keeps the first ones it meets:
 # common words come early, and those that come later are mostly rare.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 # Characters at a part's start whose best paths a worker remembers: many words start alike.
 START = 7
 NO_PIECE = -1
+TEXTS_AT_ONCE = 500
 
 
 def read_vocabulary(model_file: str) -> tuple[dict[str, int], dict[int, bytes]]:
@@ -53,7 +54,6 @@ def read_vocabulary(model_file: str) -> tuple[dict[str, int], dict[int, bytes]]:
 
 class PieceEncoder:
     def __init__(self, pieces: dict[str, int], texts: dict[int, bytes]):
-        self.texts, self.spellings = texts, None
         made = set(pieces.values())
         self.bytes = {text[0]: number for number, text in texts.items() if len(text) == 1 and number not in made}
         self.order = {piece: rank for rank, piece in enumerate(pieces)}
@@ -188,11 +188,20 @@ class PieceEncoder:
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
+    def encode_all(self, texts: pa.StringArray) -> pa.ListArray:
+        ids = [self.encode(text.as_py()) for text in texts]
+        offsets = np.concatenate([[0], np.cumsum([len(one) for one in ids])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
+class PieceDecoder:
+    """The bytes that every id spells, end to end in one table."""
+
+    def __init__(self, texts: dict[int, bytes]):
+        self.spellings = pa.array([texts.get(number) for number in range(max(texts) + 1)], pa.large_binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of ids spell, looked up for all lists at once."""
-        if self.spellings is None:
-            spelled = [self.texts.get(number) for number in range(max(self.texts) + 1)]
-            self.spellings = pa.array(spelled, pa.large_binary())
         spelled = self.spellings.take(ids.values)
         _, ends, data = spelled.buffers()
         bounds = np.frombuffer(ends, np.int64)[ids.offsets.to_numpy()].tolist()
@@ -201,13 +210,18 @@ class PieceEncoder:
         return pa.array([text.removeprefix(" ") for text in texts], pa.string())
 
 
-@lru_cache(maxsize=2)
+# One of each per worker process, kept between tasks.
+@lru_cache(maxsize=1)
 def encoder_of(model: tuple) -> PieceEncoder:
-    """One encoder per worker process, kept between tasks."""
     pieces, texts = model
     return PieceEncoder(dict(pieces), dict(texts))
 
 
+@lru_cache(maxsize=1)
+def decoder_of(model: tuple) -> PieceDecoder:
+    return PieceDecoder(dict(model[1]))
+
+
 def share_model(spark: SparkSession, model_file: str):
     """Send the vocabulary (of fixed size) to the executors once."""
     ship_library(spark)
@@ -225,11 +239,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model.value)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) for text in batch["text"]]
-            offsets = np.concatenate([[0], np.cumsum([len(one) for one in ids])]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.int32), *ids])
-            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], column], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], encoder.encode_all(batch["text"])], names=["doc_id", "ids"])
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id long, ids array<int>")
@@ -240,9 +250,29 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     model = share_model(encoded.sparkSession, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(model.value)
+        decoder = decoder_of(model.value)
         for batch in batches:
-            columns = [batch["doc_id"], batch["ids"], encoder.decode(batch["ids"])]
+            columns = [batch["doc_id"], batch["ids"], decoder.decode(batch["ids"])]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def piece_round_trips(documents: DataFrame, model_file: str) -> DataFrame:
+    """:func:`encode_pieces` and :func:`decode_pieces` in one pass over the texts, by one worker per task.
+
+    Texts go by a few hundred at a time, so that few ids and decoded texts are in memory at once.
+    """
+    model = share_model(documents.sparkSession, model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = encoder_of(model.value), decoder_of(model.value)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                ids = encoder.encode_all(some["text"])
+                columns = [some["doc_id"], ids, decoder.decode(ids)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "text"])
+
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(run, "doc_id long, ids array<int>, text string")
