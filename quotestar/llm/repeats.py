@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotestar.llm.storage import materialise
 from quotestar.llm.workers import ship_library
@@ -34,10 +35,12 @@ BLOCK = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
-# Rows are kept narrow, since a good part of them is shuffled once. ``suffixes`` is negative in
+# Rows are kept narrow, since a good part of them is shuffled once; a text is shorter than 2^31 bytes.
+# Runs under one first digit share a long string, so only all 64 bits of ``rest`` tell them apart
+# safely. ``suffixes`` is negative in
 # settled rows. ``tag`` tells texts apart that share a ``doc``; it is zero, and so takes up next to
 # nothing when compressed, where none do.
-ROW = "digit long, rest int, doc long, tag long, place long, suffixes int"
+ROW = "digit long, rest long, doc long, tag long, place int, suffixes int"
 ROW_NAMES = [column.split()[0] for column in ROW.split(", ")]
 NO_ID = -(1 << 63)
 
@@ -116,7 +119,7 @@ def earliest(*digits: np.ndarray, doc: np.ndarray, tag: np.ndarray, place: np.nd
 
 
 def record(digit, rest, doc, tag, place, suffixes, settled: bool) -> pa.RecordBatch:
-    kinds = [np.int64, np.int32, np.int64, np.int64, np.int64, np.int32]
+    kinds = [np.int64, np.int64, np.int64, np.int64, np.int32, np.int32]
     columns = digit, rest, doc, tag, place, -suffixes if settled else suffixes
     arrays = [pa.array(column.astype(kind)) for column, kind in zip(columns, kinds, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names=ROW_NAMES)
@@ -228,11 +231,12 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def by_text(rows: DataFrame) -> DataFrame:
     """Rows gathered per text, as structs of start, suffixes and digit (zero: a repeated span)."""
-    run = F.struct(F.col("place").alias("start"), F.abs("suffixes").cast("long").alias("suffixes"), "digit")
+    run = F.struct(F.col("place").cast("long").alias("start"), F.abs("suffixes").cast("long").alias("suffixes"), "digit")
     return rows.groupBy("doc", "tag").agg(F.collect_list(run).alias("runs"))
 
 
-def without_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False,
+                    carried: str | None = None) -> DataFrame:
     """``doc_id``, ``kept`` (bytes) and ``spans`` of every document without what repeats from earlier.
 
     ``spans`` are the maximal byte ranges (``start``, ``stop``) covered by ``length``-byte strings
@@ -240,7 +244,8 @@ def without_repeats(documents: DataFrame, length: int = 100, whole_characters: b
     ``kept`` is the rest, end to end. With ``whole_characters`` a span's edges move inwards to the
     next character, so that ``kept`` stays valid UTF-8.
 
-    Strings never cross documents and are judged on the input. Reads only ``doc_id`` and ``text``.
+    Strings never cross documents and are judged on the input. Reads only ``doc_id``, ``text`` and, if
+    named, one further column of any type, which comes along as ``carried``.
     A null text is empty; a null ``doc_id`` comes before all others. Repeated rows (the same id
     and text) count as one document and get the same spans; different texts under one id are told
     apart, in an order of their own. An empty table gives an empty result.
@@ -251,18 +256,18 @@ def without_repeats(documents: DataFrame, length: int = 100, whole_characters: b
     text = F.coalesce("text", F.lit(""))
     doc = F.coalesce("doc_id", F.lit(NO_ID)).alias("doc")
     unique_ids = documents.groupBy(doc).count().where("count > 1").isEmpty()
-    texts = documents.select(
-        doc,
-        (F.lit(0).cast("long") if unique_ids else F.xxhash64(text)).alias("tag"),
-        text.cast("binary").alias("text"),
-    )
+    columns = (doc, (F.lit(0).cast("long") if unique_ids else F.xxhash64(text)).alias("tag"),
+               text.cast("binary").alias("text"))
+    texts = documents.select(*columns)
+    # Both joins below take the same columns of the documents, so they share one shuffle of them.
+    whole = documents.select(*columns, F.col(carried).alias("carried")) if carried else texts
     runs = materialise(by_text(settle(texts.mapInArrow(lambda batches: settle_runs(batches, length), ROW))))
     unclear = runs.withColumn("runs", F.filter("runs", lambda run: run["digit"] != 0)).where(F.size("runs") > 0)
-    suffixes = texts.join(unclear, ["doc", "tag"]).mapInArrow(lambda batches: settle_suffixes(batches, length), ROW)
+    suffixes = whole.join(unclear, ["doc", "tag"]).mapInArrow(lambda batches: settle_suffixes(batches, length), ROW)
     repeats = settle(suffixes).where("digit = 0")
     known = runs.select("doc", "tag", F.filter("runs", lambda run: run["digit"] == 0).alias("runs"))
     known = known.union(by_text(repeats)).groupBy("doc", "tag").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    found = texts.join(known.where(F.size("runs") > 0), ["doc", "tag"], "left")
+    found = whole.join(known.where(F.size("runs") > 0), ["doc", "tag"], "left")
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,12 +278,15 @@ def without_repeats(documents: DataFrame, length: int = 100, whole_characters: b
             kept = [kept_parts(text, found) for text, found in zip(texts, spans, strict=True)]
             ids = [None if doc == NO_ID else doc for doc in batch["doc"].to_pylist()]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)],
-                names=["doc_id", "kept", "spans"],
-            )
-
-    return found.mapInArrow(report, "doc_id long, kept binary, spans array<struct<start:long,stop:long>>")
+            columns = [pa.array(ids, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)]
+            columns += [batch["carried"]] if carried else []
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    kinds = T._parse_datatype_string("doc_id long, kept binary, spans array<struct<start:long,stop:long>>")
+    if carried:
+        kinds.add("carried", whole.schema["carried"].dataType)
+    names = kinds.names
+    return found.mapInArrow(report, kinds)
 
 
 def merged_spans(runs: list[dict], length: int) -> list[dict]:

@@ -15,6 +15,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -142,12 +143,22 @@ def test_many_texts_without_an_id_keep_what_repeats_nowhere(spark):
     assert sum(passage in text for text in kept) == 1
 
 
+def test_runs_that_share_only_their_first_digit_are_told_apart():
+    count = 300_000
+    one, rest = np.ones(count, np.int64), np.random.default_rng(3).integers(0, 1 << 64, count, np.uint64)
+    rows = repeats.record(5 * one, rest, np.arange(count), 0 * one, 7 * one, one, False)
+    found = pa.Table.from_batches(repeats.settle_groups(iter([rows])))
+    assert found.num_rows == count and not (found["digit"].to_numpy() == 0).any()
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, documents, rows):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     encoded = pieces.encode_pieces(documents, PIECES)
     texts = dict(rows)
     for row in pieces.decode_pieces(encoded, PIECES).collect():
         assert row.ids == library.encode(texts[row.doc_id] or "") and row.text == (texts[row.doc_id] or "")
+    both = pieces.piece_round_trips(documents, PIECES)
+    assert both.exceptAll(pieces.decode_pieces(encoded, PIECES)).isEmpty() and both.count() == len(rows)
     encoder = pieces.PieceEncoder(*pieces.read_vocabulary(PIECES))
     long = "abacus" * 3000 + "  \n" + "the" * 2000
     assert encoder.encode(long).tolist() == library.encode(long)

@@ -19,13 +19,16 @@ def test_rows_with_shared_or_null_ids_are_judged_one_by_one(spark):
         (1, first), (2, f"{cut} {passage}"), (2, other), (2, junk),
         (3, repeated), (3, repeated), (None, nameless), (None, nameless), (None, junk), (None, f"{passage} {prose()}"),
     ]
-    docs = spark.createDataFrame([(doc_id, text, "en", "web", len(text)) for doc_id, text in rows],
-                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(doc_id, text, "en", "web", len(text), "x", "y") for doc_id, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, left string, kept string")
+    columns = docs.columns
     for _, stage in corpus_pipeline.STAGES[:3]:
-        docs = stage(spark, docs, "").localCheckpoint()
+        docs = stage(spark, docs, "").checkpoint()
+    assert docs.drop("row_id").columns == columns
     left = docs.collect()
     assert sorted((r.doc_id or 0, r.text.strip()) for r in left if r.doc_id) == sorted(
         [(1, first), (2, cut), (2, other), (3, repeated)]
     )
     nulls = [r.text for r in left if r.doc_id is None]
     assert len(nulls) == 2 and nameless in nulls and not any(passage in text for text in nulls)
+    assert {(r.left, r.kept) for r in left} == {("x", "y")} and all(r.n_chars == len(r.text) for r in left)
