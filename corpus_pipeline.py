@@ -45,12 +45,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 100 bytes or more that stand in an earlier document or place."""
-    left = repeats.without_repeats(by_row(docs), length=100, whole_characters=True).where(F.size("spans") > 0)
-    left = left.select(F.col("doc_id").alias("row_id"), F.col("kept").cast("string").alias("left"))
-    text = F.coalesce("left", "text")
-    changed = docs.join(left, "row_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-    return changed.select(docs.columns)
+    """Remove passages of 100 bytes or more that stand in an earlier document or place. Null texts become empty."""
+    others = [name for name in docs.columns if name != "text"]
+    rows = docs.select(F.col("row_id").alias("doc_id"), "text", F.struct(*others).alias("others"))
+    left = repeats.without_repeats(rows, length=100, whole_characters=True, carried="others")
+    text = F.col("kept").cast("string")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return left.select(*(changed.get(name, F.col("carried").getField(name)).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
