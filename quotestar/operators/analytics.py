@@ -195,6 +195,31 @@ def beta_to_index(stock_returns: DataFrame, index_returns: DataFrame, index_symb
     )
 
 
+def dated_returns(fact: DataFrame, sym: str) -> DataFrame:
+    """A fact's simple returns with their date keys; bars without a return or symbol are left out."""
+    ratio = _ratio(F.col("close_price"), F.col("prev_close"))
+    returns = with_previous(fact, sym).select("date_key", sym, (ratio - 1).alias("simple_return"))
+    return returns.where(F.col(sym).isNotNull() & F.col("simple_return").isNotNull())
+
+
+def benchmark_index(stock_returns: DataFrame, index_returns: DataFrame, min_pairs: int = 30) -> DataFrame:
+    """For each stock the index with the highest correlation of daily returns, among all with ``min_pairs`` common days.
+
+    Both tables come from :func:`dated_returns`. If they are stored by ``date_key``, each day's returns meet
+    where they lie, and only sums per stock and index are shuffled. Indices are few, so a day has a row per stock
+    and index. Equal correlations go to the symbol that sorts last.
+    """
+    stocks = stock_returns.withColumnRenamed("simple_return", "rs")
+    pairs = stocks.hint("merge").join(index_returns.withColumnRenamed("simple_return", "ri"), "date_key")
+    fits = pairs.groupBy("stock_symbol", "index_symbol").agg(
+        F.count(F.lit(1)).alias("pairs"), correlation(F.col("rs"), F.col("ri")).alias("correlation"),
+        F.try_divide(F.covar_samp("rs", "ri"), F.var_samp("ri")).alias("beta"))
+    fits = fits.where((F.col("pairs") >= min_pairs) & F.col("correlation").isNotNull())
+    best = F.max(F.struct("correlation", "index_symbol", "pairs", "beta")).alias("best")
+    return fits.groupBy("stock_symbol").agg(best, F.count(F.lit(1)).alias("candidates")).select(
+        "stock_symbol", "best.index_symbol", "best.pairs", "best.correlation", "best.beta", "candidates")
+
+
 def return_correlations(index_returns: DataFrame, symbols: list[str], min_pairs: int = 30) -> DataFrame:
     """Pearson correlation of every ordered pair of indices over dates both have a return.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,75 @@ def fact_violations(counts: DataFrame) -> DataFrame:
     return bad.join(dates, "trade_date").select(F.col("kind").alias("fact"), "date_key", "symbol", "row_count")
 
 
+def broken_key_starts(staged: DataFrame) -> DataFrame:
+    """When fact keys began to be violated: ``trade_month``, ``kind``, ``symbol``, ``run_date``, ``violations``.
+
+    ``staged`` are bars with ``run_date`` and ``trade_month``. A key (trade date and symbol) is violated from
+    its second bar on, or from its first if the symbol is NULL. A symbol's first run date in a month has a row
+    even without any violation. No result spans months, so months can be kept and replaced one by one.
+    """
+    key = ["trade_month", "kind", "trade_date", "symbol"]
+    counts = staged.where(F.col("trade_date").isNotNull()).groupBy(*key, "run_date").agg(F.count(F.lit(1)).alias("bars"))
+    # One entry per run date that landed the key: a few, whatever the number of copies.
+    keys = counts.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("run_date", "bars"))).alias("runs"))
+    first, second = (F.get("runs", F.lit(place)) for place in (0, 1))
+    at_once = F.col("symbol").isNull() | (first["bars"] > 1)
+    broken = F.when(at_once, first["run_date"]).otherwise(second["run_date"])
+    starts = F.array(F.struct(first["run_date"].alias("run_date"), F.lit(0).alias("violations")),
+                     F.struct(broken.alias("run_date"), F.lit(1).alias("violations")))
+    rows = keys.select("trade_month", "kind", "symbol", F.inline(starts)).where("run_date is not null")
+    return rows.groupBy("trade_month", "kind", "symbol", "run_date").agg(F.sum("violations").alias("violations"))
+
+
+def key_audit_log(starts: DataFrame, company_info: DataFrame, indices_info: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """How every audit of a declared key stood at each run date: violations, new ones and mended ones.
+
+    ``starts`` comes from :func:`broken_key_starts`. Audits are those of fact keys, of fact symbols that their
+    dimension lacks, and of dimension keys, each over all rows with a run date up to the one named.
+    """
+    changes = [starts.select(F.concat("kind", F.lit("_fact_key")).alias("audit"), "run_date",
+                             F.col("violations").alias("new"), F.lit(0).alias("mended"))]
+    for kind, lookup in (("stock", company_info), ("index", indices_info)):
+        described = lookup.groupBy("symbol").agg(F.min("run_date").alias("described"))
+        orphans = starts.where((F.col("kind") == kind) & F.col("symbol").isNotNull()).groupBy("symbol").agg(
+            F.min("run_date").alias("run_date")).join(described, "symbol", "left")
+        orphans = orphans.where("described is null or described > run_date")
+        # One entry per distinct description of a symbol.
+        rows = lookup.groupBy(*(name for name in lookup.columns if name != "run_date")).agg(F.min("run_date").alias("since"))
+        repeated = rows.groupBy("symbol").agg(F.sort_array(F.collect_list("since")).alias("since"))
+        repeated = repeated.select(F.get("since", F.when(F.col("symbol").isNull(), 0).otherwise(1)).alias("run_date"))
+        changes += [_changes(f"{kind}_orphan", orphans, "run_date", 1, 0), _changes(f"{kind}_orphan", orphans, "described", 0, 1),
+                    _changes(f"{kind}_dimension_key", repeated, "run_date", 1, 0)]
+    names = [f"{kind}_{audit}" for audit in ("fact_key", "orphan", "dimension_key") for kind in ("stock", "index")]
+    every = run_dates.select(F.explode(F.array(*map(F.lit, names))).alias("audit"), "run_date", F.lit(0).alias("new"),
+                             F.lit(0).alias("mended"))
+    log = reduce(DataFrame.unionByName, changes, every).where("run_date is not null").groupBy("audit", "run_date").agg(
+        F.sum("new").alias("new_violations"), F.sum("mended").alias("mended"))
+    so_far = Window.partitionBy("audit").orderBy("run_date")  # a row per run date
+    return log.select("audit", "run_date", F.sum(F.col("new_violations") - F.col("mended")).over(so_far).alias("violations"),
+                      "new_violations", "mended")
+
+
+def _changes(audit: str, rows: DataFrame, day: str, new: int, mended: int) -> DataFrame:
+    return rows.select(F.lit(audit).alias("audit"), F.col(day).alias("run_date"), F.lit(new).alias("new"),
+                       F.lit(mended).alias("mended"))
+
+
+def overdue_files(arrivals: DataFrame, limit_days: int) -> DataFrame:
+    """The weekly files that weren't there ``limit_days`` after the start of their run date, landed later or never.
+
+    ``arrivals`` has each landed ``kind``, ``watchlist_id`` and ``run_date`` with its first ``landed_at``. A watchlist's
+    file is expected on its earliest run date and every seventh day after it, up to its latest.
+    """
+    spans = arrivals.groupBy("kind", "watchlist_id").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
+    weeks = F.explode(F.sequence("first", "last", F.make_dt_interval(F.lit(7))))
+    expected = spans.select("kind", "watchlist_id", weeks.alias("run_date"))
+    deadline = F.col("run_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(limit_days))
+    landed = expected.join(arrivals, ["kind", "watchlist_id", "run_date"], "left").withColumn("deadline", deadline)
+    late = F.col("landed_at").isNull() | (F.col("landed_at") > F.col("deadline"))
+    return landed.where(late).select("kind", "watchlist_id", "run_date", "deadline")
+
+
 def landed_file_inventory(lines: DataFrame) -> DataFrame:
     """One row per landing: size, distinct symbols, invalid lines and whether it is in force."""
     typed = typed_lines(lines)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,23 +77,16 @@ def extract_weeks(archive: DataFrame, members: DataFrame, run_dates: list[dt.dat
                   days_back: int = 7) -> DataFrame:
     """:func:`extract_week` for many run dates in one pass, with a ``run_date`` column.
 
-    Weekly windows tile the calendar, so each bar belongs to at most one run date (the first
-    run date after it, when ``days_back`` is 7); the run date is derived per bar instead of
-    joining bars to a range of dates.
+    Windows may overlap: a bar then comes once for each run date that it lies before, each time as the
+    archive knew it at that run date. Bars meet their windows by trade date.
     """
-    if days_back != 7:
-        raise ValueError("the one-pass extract needs tiling weekly windows")
-    weekdays = sorted({day.weekday() for day in run_dates})
-    if len(weekdays) > 1:  # windows tile only among run dates of one weekday
-        alike = [[day for day in run_dates if day.weekday() == weekday] for weekday in weekdays]
-        return reduce(DataFrame.unionByName, [extract_weeks(archive, members, days) for days in alike])
-    first, last = min(run_dates), max(run_dates)
-    lo, _ = batch_bounds(first, days_back)
-    bars = archive.where((F.col("trade_date") >= F.lit(lo)) & (F.col("trade_date") < F.lit(last)))
-    bars = bars.withColumn("run_date", F.next_day("trade_date", f"{first:%a}"))
-    bars = bars.where(F.col("run_date").isin(run_dates))
-    bars = bars.where(F.col("fetched_at") < F.col("run_date").cast("timestamp_ntz"))
-    latest = pick_first(bars, ["symbol", "trade_date"], ARCHIVE_ORDER)
+    runs = archive.sparkSession.createDataFrame([(day,) for day in run_dates], "run_date date")
+    days = F.explode(F.sequence(F.date_sub("run_date", days_back), F.date_sub("run_date", 1)))
+    windows = F.broadcast(runs.select("run_date", days.alias("trade_date")))  # a row per run date and day
+    first, last = batch_bounds(min(run_dates), days_back)[0], max(run_dates)
+    bars = archive.where((F.col("trade_date") >= F.lit(first)) & (F.col("trade_date") < F.lit(last)))
+    bars = bars.join(windows, "trade_date").where(F.col("fetched_at") < F.col("run_date").cast("timestamp_ntz"))
+    latest = pick_first(bars, ["symbol", "trade_date", "run_date"], ARCHIVE_ORDER)
     active = active_members_at(members, run_dates)
     return active.join(latest, ["symbol", "run_date"], "inner").select(
         "run_date", "watchlist_id", "kind", "symbol", "trade_date", *PRICE_FIELDS, "volume"

@@ -8,8 +8,10 @@ from quotestar.operators import analytics as an
 from quotestar.operators import models
 from quotestar.operators.extract import latest_archive_bars
 from quotestar.operators.quality import current_watchlists
-from quotestar.plans.star_jobs import incremental_views, price_series
-from quotestar.session import apply_conf
+from quotestar.plans.star_jobs import incremental_views, new_warehouse, price_series
+from quotestar.plans.warehouse import save_by_date_key
+from quotestar.schemas import symbol_column
+from quotestar.session import apply_conf, written
 from quotestar.sources import tables as src
 
 DEFAULT_INDEX = "^AAD"
@@ -27,6 +29,15 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_views(spark, data_dir)["stock_dimension"]
 
 
+def stock_benchmark_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market index that each stock follows most closely, from returns stored by date key."""
+    views, wh = incremental_views(spark, data_dir), new_warehouse(spark, "benchmarks")
+    returns = {f"{kind}_returns": written(an.dated_returns(views[f"{kind}_fact"], symbol_column(kind)), f"{kind}-returns")
+               for kind in ("stock", "index")}
+    stored = save_by_date_key(spark, returns, wh.database, wh.path("by_date_key"))
+    return an.benchmark_index(stored["stock_returns"], stored["index_returns"])
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _returns(spark, data_dir)
 

@@ -601,6 +601,86 @@ SELECT 'index', symbol, name, NULL, NULL, description FROM indices_info
 WHERE run_date = (SELECT min(run_date) FROM indices_info)"""
 
 
+def _view_ctes(name: str, last: str) -> str:
+    """The stock view once the run dates up to ``last`` are loaded."""
+    return f"""{name}_bars AS (
+  SELECT * FROM staged WHERE kind = 'stock' AND trade_date IS NOT NULL AND run_date <= DATE '{last}'
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {_BAR_ORDER}) = 1
+),
+{name}_company AS (
+  SELECT * FROM company_info WHERE run_date <= DATE '{last}' AND run_date IN (SELECT run_date FROM lines)
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY run_date DESC, name ASC NULLS LAST,
+                             sector ASC NULLS LAST, industry ASC NULLS LAST) = 1
+),
+{name} AS (
+  SELECT b.symbol, b.trade_date, struct_pack(c.name, c.sector, c.industry, open, close, high, low, volume) AS row_values
+  FROM {name}_bars b LEFT JOIN {name}_company c ON b.symbol = c.symbol
+)"""
+
+
+REFRESH_STAR_VIEW_SQL = _with(*_STAGED, _view_ctes("before", "2019-06-30"), _view_ctes("after", RUN_DATE), """counts AS (
+  SELECT CAST(year(a.trade_date) AS INTEGER) AS year, CAST(month(a.trade_date) AS INTEGER) AS month, count(*) AS view_rows,
+         count(*) FILTER (WHERE b.trade_date IS NULL) AS added_rows,
+         count(*) FILTER (WHERE b.trade_date IS NOT NULL AND a.row_values IS DISTINCT FROM b.row_values) AS changed_rows
+  FROM after a LEFT JOIN before b ON a.trade_date = b.trade_date AND a.symbol IS NOT DISTINCT FROM b.symbol
+  GROUP BY ALL
+)""", select="SELECT *, added_rows + changed_rows > 0 AS rewritten FROM counts")
+
+# Every audit of a declared key made anew over all rows up to each run date.
+LOAD_AUDIT_LOG_SQL = _with(*_STAGED, """days AS (
+  SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous FROM (
+    SELECT run_date FROM lines UNION SELECT run_date FROM company_info UNION SELECT run_date FROM indices_info)
+),
+dated AS (SELECT kind, trade_date, symbol, run_date, count(*) AS n FROM staged WHERE trade_date IS NOT NULL GROUP BY ALL),
+described AS (
+  SELECT 'stock' AS kind, symbol, run_date, struct_pack(a := name, b := sector, c := industry) AS description FROM company_info
+  UNION ALL
+  SELECT 'index', symbol, run_date, struct_pack(a := name, b := description, c := NULL) FROM indices_info
+),
+violated AS (
+  SELECT d.run_date, kind || '_fact_key' AS audit, coalesce(symbol, '-') || ' ' || trade_date AS item
+  FROM days d JOIN dated s ON s.run_date <= d.run_date
+  GROUP BY d.run_date, kind, symbol, trade_date HAVING sum(n) > 1 OR symbol IS NULL
+  UNION ALL
+  SELECT DISTINCT d.run_date, kind || '_orphan', symbol FROM days d JOIN dated s ON s.run_date <= d.run_date
+  WHERE symbol IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM described c WHERE c.kind = s.kind AND c.symbol = s.symbol AND c.run_date <= d.run_date)
+  UNION ALL
+  SELECT d.run_date, kind || '_dimension_key', symbol FROM days d JOIN described c ON c.run_date <= d.run_date
+  GROUP BY d.run_date, kind, symbol HAVING count(DISTINCT description) > 1
+),
+audits AS (
+  SELECT kind || audit AS audit FROM (SELECT unnest(['stock', 'index']) AS kind),
+         (SELECT unnest(['_fact_key', '_orphan', '_dimension_key']) AS audit)
+),
+compared AS (  -- each violation at a run date and at the one before it
+  SELECT d.run_date, audit, item, true AS now, false AS earlier FROM days d JOIN violated v USING (run_date)
+  UNION ALL
+  SELECT d.run_date, audit, item, false, true FROM days d JOIN violated v ON v.run_date = d.previous
+),
+items AS (SELECT run_date, audit, item, bool_or(now) AS now, bool_or(earlier) AS earlier FROM compared GROUP BY ALL)""", select="""
+SELECT a.audit, d.run_date, count(*) FILTER (WHERE now) AS violations,
+       count(*) FILTER (WHERE now AND NOT earlier) AS new_violations, count(*) FILTER (WHERE earlier AND NOT now) AS mended
+FROM audits a CROSS JOIN days d LEFT JOIN items i ON i.audit = a.audit AND i.run_date = d.run_date GROUP BY ALL""")
+
+STOCK_BENCHMARK_INDEX_SQL = _with(*_RETURNS, """index_returns AS (
+  SELECT symbol AS index_symbol, trade_date AS calendar_date,
+         CAST(close AS DOUBLE) / CAST(nullif(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date), 0) AS DOUBLE) - 1 AS ri
+  FROM latest WHERE kind = 'index'
+),
+fits AS (
+  SELECT stock_symbol, index_symbol, count(*) AS pairs,
+         CASE WHEN min(ri) < max(ri) AND min(simple_return) < max(simple_return) THEN corr(simple_return, ri) END AS correlation,
+         CASE WHEN min(ri) < max(ri) THEN covar_samp(simple_return, ri) / var_samp(ri) END AS beta
+  FROM returns JOIN index_returns USING (calendar_date)
+  WHERE simple_return IS NOT NULL AND ri IS NOT NULL AND stock_symbol IS NOT NULL AND index_symbol IS NOT NULL
+  GROUP BY ALL HAVING count(*) >= 30
+)""", select="""
+SELECT stock_symbol, index_symbol, pairs, correlation, beta, count(*) OVER (PARTITION BY stock_symbol) AS candidates
+FROM fits WHERE correlation IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY stock_symbol ORDER BY correlation DESC, index_symbol DESC) = 1""")
+
+
 def reference_sql() -> dict[str, str]:
     """Every statement above by the name of the job it states."""
     return {

@@ -22,6 +22,8 @@ from quotestar.operators import star
 from quotestar.operators.audits import bad_lines, files_to_repair
 from quotestar.operators.extract import extract_again, extract_week, extract_weeks
 from quotestar.operators.landing import current_landings, staged_bars
+from quotestar.plans.key_audits import KeyAudits
+from quotestar.plans.star_view import StoredStarView
 from quotestar.plans.warehouse import (
     FACT_STORE_DDL,
     FACTS,
@@ -287,6 +289,31 @@ def index_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
                     "description", *FACT_MEASURES))
 
 
+def refresh_star_view(spark: SparkSession, data_dir: str, last_refresh: str = "2019-06-30",
+                      run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Store the stock view as of one run date, load the run dates up to another and refresh it; report per month."""
+    wh = _stage_everything(spark, data_dir, "view")
+    view, landed = StoredStarView(wh), wh.landed_run_dates()
+    before = [day for day in landed if day <= to_date(last_refresh)]
+    after = [day for day in landed if to_date(last_refresh) < day <= to_date(run_date)]
+    for run_dates in (before, after):
+        wh.upsert_star(run_dates)
+        report = view.refresh(run_dates)
+    return report
+
+
+def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the declared keys as loads arrive: all but the last run date together, then the last one."""
+    wh = new_warehouse(spark, "audits")
+    tables = src.bar_lines(spark, data_dir), src.company_info(spark, data_dir), src.indices_info(spark, data_dir)
+    days = reduce(DataFrame.union, [table.select("run_date") for table in tables]).distinct().collect()
+    run_dates, audits = sorted(row.run_date for row in days), KeyAudits(wh)
+    for load in filter(None, (run_dates[:-1], run_dates[-1:])):
+        wh.stage(*tables, load)
+        audits.update(load)
+    return audits.log()
+
+
 def seed_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed both lookup files with the earliest load, seed again with the latest, read back."""
     root = scratch_dir(spark, "lookups")
@@ -375,9 +402,9 @@ def run_elt_week(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN
     return wh.fact("stock").select(*FACT_OUTPUT)
 
 
-def run_elt(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[dt.date]) -> None:
+def run_elt(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[dt.date], days_back: int = 7) -> None:
     """The weekly chain for some run dates: extract, land, read back, stage, load incrementally."""
-    stage_weeks(spark, data_dir, wh, run_dates)
+    stage_weeks(spark, data_dir, wh, run_dates, days_back)
     wh.upsert_star(run_dates)
 
 
@@ -393,16 +420,16 @@ def run_elt_append(spark: SparkSession, data_dir: str, first: str = "2019-12-15"
     return _with_dates(wh.table("stock_price_fact"), wh.table("date_dimension")).select(*FACT_OUTPUT)
 
 
-def stage_weeks(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[dt.date]) -> None:
+def stage_weeks(spark: SparkSession, data_dir: str, wh: Warehouse, run_dates: list[dt.date], days_back: int = 7) -> None:
     """Extract some run dates' bars, land them and the lookups as files, and stage what the files hold.
 
-    All run dates go through each step together (one job per step, one batch per run date);
-    weekly windows tile, so this equals running the chain for each date in turn.
+    All run dates go through each step together (one job per step, one batch per run date), which equals
+    running the chain for each date in turn.
     """
     archive, members = src.quote_archive(spark, data_dir), src.watchlist_members(spark, data_dir)
     company, indices = src.company_info(spark, data_dir), src.indices_info(spark, data_dir)
     landing = wh.path("landing")
-    bars = extract_weeks(archive, members, run_dates).checkpoint()
+    bars = extract_weeks(archive, members, run_dates, days_back).checkpoint()
     active = active_members_at(members, run_dates)
     for kind in ("stock", "index"):
         of_kind = F.col("kind") == kind
@@ -463,3 +490,24 @@ def backfill_weeks(spark: SparkSession, data_dir: str, first: str = "2019-01-06"
     else:
         run_elt(spark, data_dir, wh, weeks)
     return wh.fact("stock").select(*FACT_OUTPUT)
+
+
+def backfill_overlapping_weeks(spark: SparkSession, data_dir: str, first: str = "2019-01-06", last: str = "2019-12-29",
+                               days_back: int = 30) -> DataFrame:
+    """Run the weekly chain with windows of ``days_back`` days, so that later runs fetch late and corrected bars.
+
+    Returns each stock bar as its last run extracted it, with its first and last run date and whether a
+    later run corrected it.
+    """
+    wh = new_warehouse(spark, "overlapping")
+    run_elt(spark, data_dir, wh, sundays(first, last), days_back)
+    values = F.struct(*(name.removesuffix("_price") for name in FACT_MEASURES))
+    # Every watchlist of a run got the same bar, so any of its copies will do.
+    fetched = wh.staged("stock_data_staging").groupBy("symbol", "trade_date").agg(
+        F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"),
+        F.min_by(values, "run_date").alias("as_first"), F.max_by(values, "run_date").alias("as_last"))
+    fact = wh.fact("stock")
+    same = fact["stock_symbol"].eqNullSafe(fetched["symbol"]) & (fact["calendar_date"] == fetched["trade_date"])
+    return fact.join(fetched, same).select(
+        "stock_symbol", "calendar_date", "first_run", "last_run", *FACT_MEASURES,
+        (~F.col("as_first").eqNullSafe(F.col("as_last"))).alias("corrected"))

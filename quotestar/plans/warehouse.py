@@ -52,6 +52,7 @@ from quotestar.schemas import (
     TYPED_BAR_COLUMNS,
     symbol_column,
 )
+from quotestar.session import path_exists
 
 BAR_STAGING = {"stock": "stock_data_staging", "index": "index_data_staging"}
 # Tables written by one routed write of the landed lines (route value -> table).
@@ -94,9 +95,7 @@ class Warehouse:
         return self.path(self.database, table)
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return path_exists(self.spark, path)
 
     def _read(self, path: str, ddl: str) -> DataFrame:
         """A table folder read with its declared schema (empty when the folder has no files)."""
@@ -157,6 +156,10 @@ class Warehouse:
         # One row per run date (about 52 a year): small enough to plan with.
         return marks.select("run_date", "batch", "has_lines").collect()
 
+    def landed_run_dates(self) -> list[dt.date]:
+        """The staged run dates on which bar files landed."""
+        return sorted(row.run_date for row in self._in_force(None) if row.has_lines)
+
     def touched_months(self, run_dates: Iterable[dt.date]) -> list[int]:
         """The trade months of all bars ever staged for some run dates, superseded batches included.
 
@@ -307,9 +310,7 @@ class Warehouse:
 
         Equal to loading the run dates one by one in ascending order; safe to repeat.
         """
-        if run_dates is None:
-            run_dates = [r.run_date for r in self._in_force(None) if r.has_lines]
-        run_dates = sorted(run_dates)
+        run_dates = self.landed_run_dates() if run_dates is None else sorted(run_dates)
         months = self.touched_months(run_dates)
         self.ensure_star()
         self._upsert_dates(self.staged_bars(run_dates, [*months, UNDATED]))
@@ -389,6 +390,11 @@ class Warehouse:
         ddl = STAR_DDL[FACTS[kind]] + ", calendar_date DATE"
         return self._read(self.star_path(FACTS[kind]), ddl).select("date_key", "calendar_date", sym, *FACT_MEASURES)
 
+    def fact_months(self, kind: str, months: Iterable[int]) -> DataFrame:
+        """All stored columns of an incremental fact in some trade months; other months aren't read."""
+        rows = self._read(self.star_path(FACTS[kind]), FACT_STORE_DDL[kind])
+        return rows.where(F.col("trade_month").isin(list(months)))
+
 
 def month_number(c: Column) -> Column:
     """The month of a date as a number, yyyyMM."""
@@ -409,6 +415,21 @@ def write_clustered(fact: DataFrame, path: str, symbol: str, whole: bool = True)
     writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("trade_month").parquet(path)
 
 
+def save_by_date_key(spark: SparkSession, facts: dict[str, DataFrame], database: str, folder: str) -> dict[str, DataFrame]:
+    """Store tables distributed by ``date_key``, like DISTKEY(date_key), so that joins on it need no shuffle.
+
+    Each becomes a table of ``database`` under its name in ``facts``, with its files in ``folder``. All get the
+    same number of buckets, which follows from the rows of the largest. The tables are read for their size and
+    for their rows, so pass stored ones.
+    """
+    buckets = 1 + max(fact.count() for fact in facts.values()) // ROWS_PER_FILE
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, fact in facts.items():
+        writer = fact.repartition(buckets, "date_key").write.bucketBy(buckets, "date_key").sortBy("date_key")
+        writer.option("path", f"{folder}/{name}").saveAsTable(f"{database}.{name}")
+    return {name: spark.table(f"{database}.{name}") for name in facts}
+
+
 def read_months(spark: SparkSession, path: str, kind: str, first: dt.date, last: dt.date) -> DataFrame:
     """The rows of a clustered fact in the trade months from ``first``'s to ``last``'s."""
     months = F.col("trade_month").between(first.year * 100 + first.month, last.year * 100 + last.month)

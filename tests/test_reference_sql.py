@@ -13,7 +13,8 @@ JOBS = {
         "extract_week_bars", "stage_run_date", "populate_star_append", "upsert_star_incremental",
         "distinct_trade_dates", "date_dimension", "stock_dimension", "market_index_dimension",
         "market_index_fact", "assign_date_keys", "latest_company_per_symbol", "latest_bar_per_key",
-        "unloaded_bars", "stock_star_view", "index_star_view", "seed_lookup_files")},
+        "unloaded_bars", "stock_star_view", "index_star_view", "seed_lookup_files",
+        "refresh_star_view", "load_audit_log")},
     **{n: getattr(audit_jobs, n) for n in (
         "cast_bar_lines", "current_landed_lines", "fact_key_violations", "dimension_key_violations",
         "orphan_fact_symbols", "landed_file_inventory", "repeated_bar_lines", "conflicting_bar_versions",
@@ -28,7 +29,7 @@ JOBS = {
         "daily_returns", "weekly_bars", "monthly_index_bars", "moving_average_close", "rolling_volatility",
         "sector_daily_volume", "sector_equal_weight_return", "top_movers_per_day", "weekly_vwap_proxy",
         "opening_gaps", "rolling_52_week_range", "advance_decline",
-        "watchlist_value_at_risk")},
+        "watchlist_value_at_risk", "stock_benchmark_index")},
 }
 SQL = reference_sql()
 
