@@ -139,10 +139,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, pages: DataFrame, id_column: s
     asked = parts.withColumn("keys", every).mapInArrow(
         possible, f"row long, id {id_type}, host string, path string, keys array<string>"
     )
-    # URLs without a hit get a key of their own, or they would all meet in one task.
-    hits = asked.withColumn("key", F.explode_outer("keys"))
-    hits = hits.withColumn("key", F.coalesce("key", F.col("row").cast("string"))).join(entries, "key", "left")
+    hits = asked.withColumn("key", F.explode("keys")).join(entries, "key", "left")
     rank = F.struct(F.length("rule").alias("length"), "verdict", "rule")
     best = hits.groupBy("row", "id", "host", "path").agg(F.max(F.when(F.col("verdict").isNotNull(), rank)).alias("best"))
     verdict = F.coalesce(F.col("best.verdict"), F.lit("allow")).alias("verdict")
-    return best.select(F.col("id").alias(id_column), "host", "path", F.col("best.rule").alias("rule"), verdict)
+    judged = best.select(F.col("id").alias(id_column), "host", "path", F.col("best.rule").alias("rule"), verdict)
+    # Most URLs have no possible hit. They are allowed as they are read, without a join or shuffle.
+    free = asked.where(F.size("keys") == 0).select(
+        F.col("id").alias(id_column), "host", "path", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
+    return judged.union(free)

@@ -246,6 +246,30 @@ def test_urls_follow_the_longest_rule_then_the_page_list(spark):
                    7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow")}
 
 
+def test_random_urls_are_judged_as_by_trying_every_rule(spark):
+    draw = random.Random(8)
+    names, ends, paths = ["a", "b", "www", "c.a"], ["net", "org", "a.net", "b.org"], ["", "/", "/x", "/x/", "/x/y", "/y?x", "/x#y"]
+    rules = {(draw.choice(ends), path): draw.choice(["allow", "block"]) for path in ("/", "/x", "/x/y") for _ in range(2)}
+    listed = {("a.org", "/x"), ("b.a.net", "/y"), ("c.a.b.org", "")}
+    addresses = [f"http://{draw.choice(names)}.{draw.choice(ends)}{draw.choice(paths)}" for _ in range(400)]
+    want = []
+    for n, address in enumerate(addresses):
+        rest = re.split("[?#]", address.split("://")[1])[0]
+        host, slash, path = rest.partition("/")
+        path = slash + path
+        fits = [(len(name + start), verdict, name + start) for (name, start), verdict in rules.items()
+                if f".{host}".endswith(f".{name}") and path.startswith(start)]
+        page = host.removeprefix("www."), path.rstrip("/")
+        _, verdict, rule = max(fits) if fits else (0, "block" if page in listed else "allow", None)
+        want.append((n, host, path, rule, verdict))
+    got = urls.judge_urls(
+        spark.createDataFrame(list(enumerate(addresses)), "id long, url string"),
+        spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], "host string, path string, verdict string"),
+        spark.createDataFrame(sorted(listed), "host string, path string"), "id", "url")
+    assert sorted(tuple(row) for row in got.collect()) == want
+    assert {(rule is None, verdict) for *_, rule, verdict in want} == {(a, b) for a in (True, False) for b in ("allow", "block")}
+
+
 def test_winnowing_keeps_a_common_hash_of_any_long_enough_shared_run(spark):
     shared = [f"s{n}" for n in range(winnowing.GRAM + winnowing.WINDOW - 1)]
     texts = [(n, " ".join([f"a{n}{k}" for k in range(n)] + shared + [f"b{n}{k}" for k in range(9 - n)])) for n in range(9)]
