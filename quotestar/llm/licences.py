@@ -7,6 +7,8 @@ and a licence is found where its rule's identifiers stand in it in order, one ri
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,41 @@ def creative_commons(short: str, long: str) -> list[str]:
     return [f"{subject}licensed under {name}" for name in names for subject in ("", "this work is ")]
 
 
+def notice(*names: str) -> list[str]:
+    """The sentences in which a project names its licence."""
+    plain = [f"{subject}{verb} under {name}" for name in names for verb in ("licensed", "released")
+             for subject in ("", "this project is ", "this software is ")]
+    files = ("license", "license md", "license license", "license md license md")  # the latter from links
+    return plain + [f"this project is licensed under {name} see the {file} file for details" for name in names for file in files]
+
+
+def lesser_terms(subject: str, name: str, version: str) -> str:
+    """The first sentence of the headers for GNU licences other than the GPL."""
+    return (f"this {subject} is free software you can redistribute it and or modify it under the terms of the gnu {name} general "
+            f"public license as published by the free software foundation either version {version} of the license or at your "
+            "option any later version")
+
+
+# Identifiers that source files state in a line of their own.
+SPDX = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+    "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only",
+    "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0",
+    "Unlicense", "Zlib",
+]
+
 # The wordings of known sentences by identifier, as normalisation leaves them: lower case, words by
 # single spaces. Each is a whole sentence of a licence's standard text or header, or of a short notice.
 SENTENCES = {
     "apache-notice": [
         "licensed under the apache license version 2 0",
         "licensed under the apache license version 2 0 the license",
+        *notice("the apache license 2 0", "the apache 2 0 license"),
+        *notice("the apache license version 2 0")[1:],
     ],
     "apache-compliance": ["you may not use this file except in compliance with the license"],
     "apache-copy": ["you may obtain a copy of the license at"],
-    "mit-notice": ["released under the mit license"],
+    "mit-notice": notice("the mit license"),
     "mit-grant": [MIT_GRANT, f"{MIT_GRANT} {MIT_RIGHTS}"],
     "mit-condition": [
         f"the above copyright notice and this permission notice {next_paragraph}shall be included in all copies or "
@@ -81,8 +108,24 @@ SENTENCES = {
         "promote products derived from this software without specific prior written permission"
     ],
     "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
-    "spdx-mit": ["spdx license identifier mit"],
-    "spdx-apache": ["spdx license identifier apache 2 0"],
+    "agpl-3-later-free": [lesser_terms("program", "affero", "3")],
+    "bsd-2-notice": notice("the bsd 2 clause license"),
+    "bsd-3-notice": notice("the bsd 3 clause license"),
+    "cc0-notice": notice("cc0 1 0", "cc0 1 0 universal"),
+    "epl-notice": [
+        "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 "
+        "which is available at https www eclipse org legal epl 2 0",
+        *notice("the eclipse public license 2 0"),
+    ],
+    "isc-grant": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ],
+    "isc-notice": notice("the isc license"),
+    "lgpl-2-later-free": [lesser_terms("library", "lesser", "2 1")],
+    "lgpl-3-later-free": [lesser_terms(subject, "lesser", "3") for subject in ("library", "program")],
+    "unlicense-grant": ["this is free and unencumbered software released into the public domain"],
+    **{f"spdx-{name.lower()}": [re.sub("[-.]", " ", f"spdx license identifier {name.lower()}")] for name in SPDX},
 }
 # Longest first, each with a space after every word.
 WORDINGS = sorted(((f"{words} ", name) for name, all_words in SENTENCES.items() for words in all_words), key=lambda w: -len(w[0]))
@@ -93,7 +136,6 @@ MOST_LINES = max(words.count(" ") for words, _ in WORDINGS)
 RULES = [
     ("Apache-2.0", ["apache-notice", "apache-compliance", "apache-copy"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["spdx-apache"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
@@ -106,15 +148,25 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-3-later-free", "gpl-hope"]),
     ("MIT", ["mit-grant", "mit-condition", "as-is"]),
     ("MIT", ["mit-notice"]),
-    ("MIT", ["spdx-mit"]),
     ("MPL-2.0", ["mpl-notice"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later-free"]),
+    ("BSD-2-Clause", ["bsd-2-notice"]),
+    ("BSD-3-Clause", ["bsd-3-notice"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("EPL-2.0", ["epl-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-later-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later-free"]),
+    ("Unlicense", ["unlicense-grant"]),
+    *((name.removesuffix("-only"), [f"spdx-{name.lower()}"]) for name in SPDX),
 ]
 
 # A sentence ends at a full stop, question or exclamation mark before white space, at a semicolon
 # or colon, and at a blank line or the end of a short line.
 SENTENCE_END = r"(?<=[.!?])\s+|[;:]\s|\n"
 # Every known sentence holds one of these; other texts have nothing to look up.
-HINT = r"(?i)licen[sc]e|permission|warranty|redistribution|copyright|free software"
+HINT = r"(?i)licen[sc]e|permission|warranty|redistribution|copyright|free software|public domain"
 
 
 def normalised(sentence: Column) -> Column:

@@ -309,6 +309,31 @@ def test_edits_take_half_of_the_next_text(spark, documents, rows):
         assert 0 <= got[doc_id].near_next <= 1
 
 
+def test_notices_headers_and_identifiers_name_their_licence(spark):
+    free = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} General Public " \
+           "License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    stated = [
+        ("This project is licensed under the MIT License.", "MIT"), ("Licensed under the MIT license.", "MIT"),
+        ("This project is licensed under the Apache License 2.0 - see the [LICENSE](LICENSE) file for details.", "Apache-2.0"),
+        ("This project is licensed under the Apache License 2.0 - see the LICENSE file for details.", "Apache-2.0"),
+        ("This software is released under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+         "provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+        (free.format("library", ";", "Lesser", ";", "2.1"), "LGPL-2.1-or-later"),
+        (free.format("program", ":", "Affero", ",", "3"), "AGPL-3.0-or-later"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+         "available at https://www.eclipse.org/legal/epl-2.0/", "EPL-2.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("Licensed under CC0 1.0.", "CC0-1.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+        ("/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"), ("We talked about the MIT License over lunch.", None),
+    ]
+    texts = [(n, text) for n, (text, _) in enumerate(stated)]
+    texts += [(n + 100, "Words before.\n" + "\n".join(textwrap.wrap(text, 40)) + "\nWords after.") for n, text in texts]
+    found = {r.doc_id: r.licences for r in licences.scan_licences(spark.createDataFrame(texts, TEXTS)).collect()}
+    for n, (text, licence) in enumerate(stated):
+        assert found[n] == found[n + 100] == ([licence] if licence else []), text
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this\nsoftware and associated "
              "documentation files.")
