@@ -1,7 +1,8 @@
-"""Models learned from the bars' own history: return-profile clusters and bad-tick scores."""
+"""Models learned from the bars' own history: return-profile clusters, volatility forecasts and bad-tick scores."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quotestar.operators.extract import latest_archive_bars
 from quotestar.operators.incremental import latest_bars
 from quotestar.operators.landing import current_landings, typed_lines
-from quotestar.session import checkpoint_root
+from quotestar.session import checkpoint_root, written
 
 
 def return_profiles(returns: DataFrame) -> DataFrame:
@@ -52,6 +53,42 @@ def return_profile_clusters(returns: DataFrame, k: int = 4, seed: int = 7, max_i
     return clustered.select("stock_symbol", F.col("cluster").cast("int"), "n", *feats).union(short)
 
 
+def volatility_forecast(returns: DataFrame, horizon: int = 5) -> DataFrame:
+    """Each stock's expected volatility over its next ``horizon`` returns, from one model for all stocks.
+
+    The mean of the next squared returns is regressed on the last squared return and on the means of
+    the last 5 and 22 (a heterogeneous autoregression). Spark reduces all rows to their means and
+    covariances; only those few numbers reach the driver, which solves for the weights. Stocks with
+    fewer than 22 returns are left out. Without a row to learn from, the forecast is null.
+    """
+    spans = {"x1": 1, "x5": 5, "x22": 22}
+    by_date = Window.partitionBy("stock_symbol").orderBy("calendar_date")
+    ahead = by_date.rowsBetween(1, horizon)
+    squares = returns.where(F.col("stock_symbol").isNotNull() & F.col("simple_return").isNotNull()).select(
+        "stock_symbol", "calendar_date", (F.col("simple_return") ** 2).alias("s"))
+    rows = squares.select(
+        "stock_symbol", "calendar_date", F.row_number().over(by_date).alias("at"),
+        *(F.avg("s").over(by_date.rowsBetween(1 - span, 0)).alias(name) for name, span in spans.items()),
+        F.when(F.count("s").over(ahead) == horizon, F.avg("s").over(ahead)).alias("y"))
+    rows = written(rows.where(F.col("at") >= max(spans.values())).drop("at"), "volatility-rows")
+
+    names = [*spans, "y"]
+    known = rows.where(F.col("y").isNotNull())
+    fit = known.agg(F.count("y"), *map(F.avg, names), *(F.covar_pop(a, b) for a in spans for b in names)).first()
+    train_rows, means = fit[0], fit[1 : 1 + len(names)]
+    forecast = F.lit(None).cast("double")
+    if train_rows:
+        covariances = np.array(fit[1 + len(names) :]).reshape(len(spans), len(names))
+        weights = np.linalg.lstsq(covariances[:, :-1], covariances[:, -1], rcond=None)[0].tolist()
+        forecast = F.lit(means[-1]) + sum(
+            weight * (F.col(f"last.{name}") - mean) for name, weight, mean in zip(spans, weights, means))
+    last = F.max(F.struct("calendar_date", *spans)).alias("last")
+    return rows.groupBy("stock_symbol").agg(last).select(
+        "stock_symbol", F.col("last.calendar_date").alias("as_of_date"),
+        F.when(forecast.isNotNull(), F.sqrt(252 * F.greatest(forecast, F.lit(0.0)))).alias("forecast_vol"),
+        F.sqrt(252 * F.col("last.x22")).alias("recent_vol"), F.lit(train_rows).cast("long").alias("train_rows"))
+
+
 def bad_tick_scores(stock_lines: DataFrame, archive: DataFrame, suspect_z: float = 8.0,
                     least_scale: float = 0.001) -> DataFrame:
     """Score every dated close of the landings in force by how far it stands out of its symbol's series.

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestar.operators import analytics as an
 from quotestar.operators import models
+from quotestar.operators.adjustments import adjusted_history
+from quotestar.operators.cube import dashboard_cube as cube
 from quotestar.operators.extract import latest_archive_bars
-from quotestar.operators.quality import current_watchlists
+from quotestar.operators.portfolio import backtest
+from quotestar.operators.quality import current_watchlists, lookup_history
 from quotestar.plans.star_jobs import incremental_views, new_warehouse, price_series
 from quotestar.plans.warehouse import save_by_date_key
 from quotestar.schemas import symbol_column
@@ -133,3 +136,24 @@ def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of each watchlist's present stocks, held in equal weights over their whole history."""
     stocks = current_watchlists(src.watchlist_members(spark, data_dir)).where("kind = 'stock'")
     return an.watchlist_risk(_returns(spark, data_dir), stocks)
+
+
+def adjusted_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock series with prices and volumes adjusted for later splits and dividends."""
+    return adjusted_history(price_series(spark, data_dir), src.corporate_actions(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity and returns by period and sector, each stock in the sector it had then."""
+    return cube(price_series(spark, data_dir), lookup_history(src.company_info(spark, data_dir)))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's expected volatility over the next five trading days."""
+    return models.volatility_forecast(_returns(spark, data_dir))
+
+
+def watchlist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each watchlist would have earned, rebalanced monthly to equal weights."""
+    apply_conf(spark)
+    return backtest(src.quote_archive(spark, data_dir), src.watchlist_members(spark, data_dir))

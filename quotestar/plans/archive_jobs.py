@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestar.functions.calendar import to_date
 from quotestar.operators import extract, quality
 from quotestar.operators.audits import heavy_volume_symbols
+from quotestar.operators.refetch import refetch_ranges
 from quotestar.session import apply_conf
 from quotestar.sources import tables as src
 
@@ -76,3 +77,6 @@ def lookup_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lookup_history(src.company_info(spark, data_dir))
 
 
+def plan_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges to request again, since the archive lacks closes of listed stocks there."""
+    return refetch_ranges(_archive(spark, data_dir), src.listings(spark, data_dir), src.trading_calendar(spark, data_dir))

@@ -2,7 +2,7 @@
 
 Each statement reads the input tables as views named after them (``stock_data_lines``,
 ``index_data_lines``, ``quote_archive``, ``watchlist_members``, ``company_info``,
-``indices_info``) and states a job's result directly, without the job's distributed plan: the
+``indices_info``, ``listings``, ``corporate_actions``, ``trading_calendar``) and states a job's result directly, without the job's distributed plan: the
 strict cast, the staging rules, the star in both load modes, audits and dashboard measures.
 Shared steps are written once as common table expressions and composed below.
 
@@ -681,6 +681,97 @@ FROM fits WHERE correlation IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY stock_symbol ORDER BY correlation DESC, index_symbol DESC) = 1""")
 
 
+LOOKUP_HISTORY_CTE = f"history AS ({LOOKUP_CHANGE_HISTORY_SQL})"
+
+ADJUSTED_PRICE_HISTORY_SQL = _with(*_SERIES, """actions AS (
+  SELECT upper(trim(symbol)) AS symbol, kind, ex_date, value FROM corporate_actions
+  WHERE kind IN ('dividend', 'split') AND ex_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol)), kind, ex_date
+                             ORDER BY announced_at DESC NULLS LAST, action_id DESC) = 1
+),
+effects AS (
+  SELECT symbol, kind, ex_date, CASE WHEN kind = 'split' THEN 1 / value ELSE 1 - value / (
+    SELECT CAST(arg_max(close_price, calendar_date) AS DOUBLE) FROM series s
+    WHERE s.stock_symbol = a.symbol AND s.calendar_date < a.ex_date AND s.close_price > 0) END AS effect
+  FROM actions a
+  WHERE value > 0 AND isfinite(value) AND ex_date <= (SELECT max(calendar_date) FROM series s WHERE s.stock_symbol = a.symbol)
+),
+factors AS (
+  SELECT s.stock_symbol, s.calendar_date, coalesce(product(e.effect), 1) AS factor,
+         coalesce(product(e.effect) FILTER (WHERE e.kind = 'split'), 1) AS split_factor
+  FROM series s LEFT JOIN effects e ON e.symbol = s.stock_symbol AND e.ex_date > s.calendar_date AND e.effect > 0
+  WHERE s.stock_symbol IS NOT NULL GROUP BY s.stock_symbol, s.calendar_date
+)""", select="""
+SELECT stock_symbol, calendar_date, close_price, factor, CAST(open_price AS DOUBLE) * factor AS adj_open,
+       CAST(high_price AS DOUBLE) * factor AS adj_high, CAST(low_price AS DOUBLE) * factor AS adj_low,
+       CAST(close_price AS DOUBLE) * factor AS adj_close, volume / split_factor AS adj_volume
+FROM series JOIN factors USING (stock_symbol, calendar_date)""")
+
+DASHBOARD_CUBE_SQL = _with(*_RETURNS, LOOKUP_HISTORY_CTE, """placed AS (
+  SELECT year(s.calendar_date) AS year, quarter(s.calendar_date) AS quarter, month(s.calendar_date) AS month,
+         h.sector, h.industry, s.stock_symbol, s.volume, CAST(s.close_price AS DOUBLE) * s.volume AS traded, r.simple_return
+  FROM series s
+  LEFT JOIN history h ON h.symbol = s.stock_symbol AND h.valid_from <= s.calendar_date
+                     AND (h.valid_to IS NULL OR s.calendar_date < h.valid_to)
+  LEFT JOIN returns r ON r.stock_symbol IS NOT DISTINCT FROM s.stock_symbol AND r.calendar_date = s.calendar_date
+)""", select="""
+SELECT CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(quarter) = 0 THEN 'quarter'
+            WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS time_level, year, quarter, month,
+       CASE WHEN grouping(industry) = 0 THEN 'industry' WHEN grouping(sector) = 0 THEN 'sector' ELSE 'all' END AS group_level,
+       sector, industry, count(DISTINCT stock_symbol) AS stocks, count(*) AS bars, CAST(sum(volume) AS BIGINT) AS volume,
+       sum(traded) AS traded_value, avg(simple_return) AS mean_return
+FROM placed GROUP BY ROLLUP (year, quarter, month), ROLLUP (sector, industry)""")
+
+PLAN_REFETCH_SQL = _with(ARCHIVE_LATEST_CTE, """expected AS (
+  SELECT DISTINCT upper(trim(l.symbol)) AS symbol, c.day FROM listings l JOIN trading_calendar c
+  ON c.is_open AND l.listed_on <= c.day AND (l.delisted_on IS NULL OR c.day < l.delisted_on)
+),
+states AS (
+  SELECT e.symbol, e.day, b.symbol IS NULL AS absent,
+         b.symbol IS NULL OR b.close IS NULL OR CAST(b.close AS VARCHAR) ILIKE '%nan' AS missing
+  FROM expected e LEFT JOIN alatest b ON b.symbol = e.symbol AND b.trade_date = e.day
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT missing) OVER (PARTITION BY symbol ORDER BY day) AS closes_before FROM states
+)""", select="""
+SELECT symbol, min(day) AS start_date, max(day) + 1 AS end_date, count(*) AS missing_days,
+       count(*) FILTER (WHERE NOT absent) AS empty_days
+FROM numbered WHERE missing GROUP BY symbol, closes_before""")
+
+WATCHLIST_BACKTEST_SQL = _with(MEMBERS_CTE, ARCHIVE_LATEST_CTE, """usable AS (
+  SELECT symbol, trade_date, adj_close FROM alatest
+  WHERE adj_close > 0 AND isfinite(adj_close) AND NOT CAST(adj_close AS VARCHAR) ILIKE '%nan'
+),
+days AS (
+  SELECT day, lead(day) OVER (ORDER BY day) AS next_day
+  FROM (SELECT min(trade_date) AS day FROM usable GROUP BY date_trunc('month', trade_date))
+),
+active AS (
+  SELECT watchlist_id, symbol, day, next_day FROM members CROSS JOIN days WHERE kind = 'stock'
+  GROUP BY watchlist_id, symbol, day, next_day
+  HAVING bool_or(added_on IS NULL OR added_on <= day) AND NOT bool_or(removed_on IS NOT NULL AND removed_on <= day)
+),
+parts AS (
+  SELECT a.watchlist_id, a.day, a.next_day, a.symbol, u.adj_close AS bought FROM active a
+  JOIN usable u ON u.symbol = a.symbol AND u.trade_date = a.day
+),
+held AS (
+  SELECT p.watchlist_id, p.day, count(*) AS holdings, avg(u.adj_close / p.bought) AS growth
+  FROM parts p ASOF LEFT JOIN usable u ON u.symbol = p.symbol AND coalesce(p.next_day, p.day) >= u.trade_date
+  GROUP BY p.watchlist_id, p.day
+),
+line AS (
+  SELECT f.watchlist_id, d.day, coalesce(h.holdings, 0) AS holdings, coalesce(h.growth, 1) AS growth
+  FROM (SELECT watchlist_id, min(day) AS first_day FROM held GROUP BY watchlist_id) f
+  JOIN days d ON d.day >= f.first_day LEFT JOIN held h ON h.watchlist_id = f.watchlist_id AND h.day = d.day
+)""", select="""
+SELECT watchlist_id, day AS rebalanced_on, holdings,
+       100 * coalesce(product(growth) OVER (PARTITION BY watchlist_id ORDER BY day
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS value,
+       lag(growth) OVER (PARTITION BY watchlist_id ORDER BY day) - 1 AS month_return
+FROM line""")
+
+
 def reference_sql() -> dict[str, str]:
     """Every statement above by the name of the job it states."""
     return {

@@ -28,6 +28,18 @@ def indices_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "indices_info")
 
 
+def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listings")
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corporate_actions")
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trading_calendar")
+
+
 def bar_lines(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
     """Landed bar lines with a leading ``kind`` column; both kinds unless one is named."""
     kinds = [kind] if kind else ["stock", "index"]

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["stock_data_lines", "index_data_lines", "quote_archive", "watchlist_members", "company_info",
-          "indices_info"]
+          "indices_info", "listings", "corporate_actions", "trading_calendar"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

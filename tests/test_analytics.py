@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from quotestar.operators import analytics as an
+from quotestar.operators import models
 
 D0 = dt.date(2021, 1, 4)
 
@@ -143,3 +144,27 @@ def test_index_correlations_match_pairwise_brute_force(spark):
             assert got[(a, b)].pairs == len(days)
             assert math.isclose(got[(a, b)].correlation, want, rel_tol=1e-9)
     assert len(got) == 6
+
+
+def test_volatility_forecast_matches_least_squares(spark):
+    rnd = np.random.default_rng(4)
+    series = {"AAA": rnd.normal(0, 0.02, 90), "BBB": rnd.normal(0, 0.01, 60), "FEW": rnd.normal(0, 0.01, 21), "EDGE": rnd.normal(0, 0.03, 22)}
+    rows = [(name, _day(i), float(r)) for name, values in series.items() for i, r in enumerate(values)]
+    rows += [("AAA", _day(500), None), (None, _day(0), 0.5)]
+    returns = spark.createDataFrame(rows, "stock_symbol string, calendar_date date, simple_return double")
+    got = {r.stock_symbol: r for r in models.volatility_forecast(returns).collect()}
+
+    def features(s, at):
+        return [1.0, s[at], s[at - 4 : at + 1].mean(), s[at - 21 : at + 1].mean()]
+
+    squares = {name: values**2 for name, values in series.items() if len(values) >= 22}
+    known = [(features(s, at), s[at + 1 : at + 6].mean()) for s in squares.values() for at in range(21, len(s) - 5)]
+    weights = np.linalg.lstsq(np.array([x for x, _ in known]), np.array([y for _, y in known]), rcond=None)[0]
+    assert set(got) == set(squares)
+    for name, s in squares.items():
+        last = features(s, len(s) - 1)
+        assert got[name].as_of_date == _day(len(s) - 1) and got[name].train_rows == len(known)
+        assert got[name].forecast_vol == pytest.approx(math.sqrt(252 * max(0.0, weights @ last)), rel=1e-8)
+        assert got[name].recent_vol == pytest.approx(math.sqrt(252 * last[3]), rel=1e-12)
+    (alone,) = models.volatility_forecast(returns.where("stock_symbol = 'EDGE'")).collect()
+    assert alone.forecast_vol is None and alone.train_rows == 0

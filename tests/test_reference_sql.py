@@ -24,12 +24,13 @@ JOBS = {
         "ohlc_sanity_violations", "missing_trading_days", "stale_close_runs", "current_watchlists",
         "check_lookup_widths", "trailing_window_bars", "watchlist_bar_scan", "archive_latest_bars",
         "symbol_coverage", "watchlist_symbol_popularity", "lookup_change_history",
-        "adjustment_factor_changes")},
+        "adjustment_factor_changes", "plan_refetch")},
     **{n: getattr(analytics_jobs, n) for n in (
         "daily_returns", "weekly_bars", "monthly_index_bars", "moving_average_close", "rolling_volatility",
         "sector_daily_volume", "sector_equal_weight_return", "top_movers_per_day", "weekly_vwap_proxy",
         "opening_gaps", "rolling_52_week_range", "advance_decline",
-        "watchlist_value_at_risk", "stock_benchmark_index")},
+        "watchlist_value_at_risk", "stock_benchmark_index", "adjusted_price_history", "dashboard_cube",
+        "watchlist_backtest")},
 }
 SQL = reference_sql()
 
