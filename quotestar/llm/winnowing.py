@@ -25,10 +25,9 @@ SPACELESS = (
     r"\u0E00-\u109F\u1780-\u17FF\u3000-\u312F\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF00-\uFF9F"
     r"\x{20000}-\x{3FFFF}"
 )
-# Longer runs without white space are no words but encoded data, minified code and the like. They
-# are read as all their overlapping strings of ``PART`` characters.
-LONGEST_WORD = 64
-PART = 16
+# Every word is read as all its overlapping strings of ``PART`` characters, a shorter one as it is. Few
+# words are longer, but encoded data and minified code are: so a passage cut from them keeps its strings.
+PART = 24
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,14 +38,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The runs of characters between white space, cut further where they aren't single words.
 
-    Each character of a spaceless script is a word of its own, and a run over ``LONGEST_WORD``
+    Each character of a spaceless script is a word of its own, and a run over ``PART`` characters
     gives one at each character, so that equal passages give equal words in any surroundings.
     """
     mixed = F.regexp_extract_all(text, F.lit(rf"[{SPACELESS}]|[^\s{SPACELESS}]+"), F.lit(0))
     found = F.when(text.rlike(f"[{SPACELESS}]"), mixed).otherwise(F.split(text, r"\s+"))
 
     def too_long(word: Column) -> Column:
-        return F.length(word) > LONGEST_WORD
+        return F.length(word) > PART
 
     def parts(word: Column) -> Column:
         every = F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{{PART}}}))"), F.lit(1))
