@@ -38,7 +38,8 @@ MAJORITY = 0.75
 # quantile is about 20), since a wrongly rejected text is lost.
 CUTOFF = 40.0
 # Shares over few words vary by chance: a distance counts in full only for texts much longer.
-STEADY_WORDS = 100
+# Higher values let short junk pass.
+STEADY_WORDS = 20
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

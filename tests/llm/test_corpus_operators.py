@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import struct
 import textwrap
 import zlib
 from collections import Counter
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -270,6 +272,20 @@ def test_random_urls_are_judged_as_by_trying_every_rule(spark):
     assert {(rule is None, verdict) for *_, rule, verdict in want} == {(a, b) for a in (True, False) for b in ("allow", "block")}
 
 
+def test_short_junk_is_rejected_and_short_prose_kept(spark):
+    draw = random.Random(12)
+
+    def prose(count: int) -> str:
+        words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 8))) for _ in range(count)]
+        return " ".join(word.capitalize() + "." if n % 9 == 8 else word for n, word in enumerate(words))
+
+    clean = [(n, prose(draw.choice([12, 15, 20, 60, 200]))) for n in range(400)]
+    junk = [(1000 + n, " ".join(word + "&&&" * (at % 3 == n % 3) for at, word in enumerate(prose(15).split()))) for n in range(9)]
+    table = spark.createDataFrame(clean + junk, TEXTS).withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    kept = {r.doc_id for r in outliers.quality_verdicts(table).where("kept").collect()}
+    assert kept == {doc_id for doc_id, _ in clean}
+
+
 def test_winnowing_keeps_a_common_hash_of_any_long_enough_shared_run(spark):
     shared = [f"s{n}" for n in range(winnowing.GRAM + winnowing.WINDOW - 1)]
     texts = [(n, " ".join([f"a{n}{k}" for k in range(n)] + shared + [f"b{n}{k}" for k in range(9 - n)])) for n in range(9)]
@@ -299,6 +315,52 @@ def test_equal_halves_keep_common_hashes_in_any_script(spark):
     assert not found["encoded whole"] & found["Chinese whole"]
 
 
+def test_passages_of_any_length_cut_from_encoded_data_keep_common_hashes(spark):
+    draw = random.Random(8)
+    encoded = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=400))  # made up for the test
+    texts = [(0, encoded)] + [(length, f"some text {encoded[length : 2 * length]} and more") for length in range(40, 81)]
+    found = {r.doc_id: set(r.hashes) for r in winnowing.fingerprints(spark.createDataFrame(texts, TEXTS)).collect()}
+    assert all(found[0] & hashes for hashes in found.values())
+
+
+def test_fingerprints_and_likeness_match_brute_force(spark, documents, rows):
+    def rolled_with(one: int, *after: int) -> int:
+        seed = 42
+        for value in (one, *after):
+            seed = xxhash.xxh64_intdigest(struct.pack("<Q", value), seed)
+        return seed
+
+    def fingerprint(text: str) -> dict[int, int]:
+        """Positions of the kept grams and their hashes, window by window."""
+        spaceless = winnowing.SPACELESS.replace(r"\x{20000}-\x{3FFFF}", "\U00020000-\U0003FFFF")
+        found = re.findall(f"[{spaceless}]|[^ \\t\\n\\r\\f\\v{spaceless}]+", text)
+        parts = [word[at : at + winnowing.PART] for word in found for at in range(max(1, len(word) - winnowing.PART + 1))]
+        rolled = [xxhash.xxh64_intdigest(part.encode(), 42) for part in parts]
+        for _ in range(winnowing.GRAM - 1):
+            rolled = [rolled_with(*rolled[n : n + 2]) for n in range(len(rolled))]
+        grams = [(gram >> 32) - (gram >> 63 << 32) for gram in rolled[: max(1, len(rolled) - winnowing.GRAM + 1)]]
+        kept = {}
+        for first in range(max(1, len(grams) - winnowing.WINDOW + 1)):
+            window = list(enumerate(grams))[first : first + winnowing.WINDOW]
+            if window:
+                at, gram = min(window, key=lambda place: (place[1], -place[0]))
+                kept[at] = gram
+        return kept
+
+    def alike(one: dict[int, int], other: dict[int, int]) -> float:
+        one, other = set(one.values()), set(other.values())
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    got = {r.doc_id: r for r in winnowing.fingerprints(documents).collect()}
+    want = {doc_id: fingerprint(text or "") for doc_id, text in rows}
+    for doc_id, kept in want.items():
+        assert dict(zip(got[doc_id].positions, got[doc_id].hashes)) == kept
+    order = sorted(((doc_id, text or "") for doc_id, text in rows), reverse=True)
+    results = {r.doc_id: r for r in winnowing.edit_resistance(documents).collect()}
+    for (doc_id, _), (after, _) in zip(order, order[1:] + order[:1]):
+        assert results[doc_id].near_next == pytest.approx(alike(want[doc_id], want[after]))
+
+
 def test_edits_take_half_of_the_next_text(spark, documents, rows):
     order = sorted(((doc_id, text or "") for doc_id, text in rows), reverse=True)
     got = {r.doc_id: r for r in winnowing.edit_resistance(documents).collect()}
