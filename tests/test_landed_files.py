@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quotestar.operators.landing import stage_lines
@@ -48,6 +49,19 @@ def test_lines_keep_their_numbers_when_several_tasks_read_a_file(spark, tmp_path
     assert found[4]["file_name"] == "stock_data/wl=3/stock_data_2024-01-07.csv"
 
 
+def test_tasks_write_new_files_and_leave_replacements_to_spark(tmp_path):
+    rows = [{"run_date": WEEKS[0], "wl": watchlist, "part": part, "value": value}
+            for watchlist in (1, 2) for part, value in ((0, "Symbol,Date"), (1, "AAA,é"))]
+    batches = [pa.RecordBatch.from_pylist(some, csv_files.LANDED_ROWS) for some in (rows[:3], rows[3:])]
+    (tmp_path / "run_date=2024-01-07" / "wl=1").mkdir(parents=True)
+    left = [row for batch in csv_files.new_files(tmp_path.as_uri())(batches) for row in batch.to_pylist()]
+    assert left == rows[:2]
+    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert [path.read_text("utf-8") for path in files] == ["Symbol,Date\nAAA,é\n"] and files[0].parent.name == "wl=2"
+    unknown = csv_files.new_files("nowhere://store/landing")(batches)
+    assert [row for batch in unknown for row in batch.to_pylist()] == rows
+
+
 def test_stream_over_landed_files_equals_a_batch_read(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
 
