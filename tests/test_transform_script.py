@@ -41,6 +41,11 @@ def test_merged_files_name_every_bad_line(spark, tables):
     assert len(set(keys)) == len(keys) > 0 and min(line for *_, line in keys) > 1
 
 
+def test_merged_lines_are_taken_apart_once(spark, small_dir):
+    plan = star_jobs.compact_landed_files(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_csv" not in plan and "csvtostructs" not in plan.lower()
+
+
 def test_a_load_reads_only_the_months_it_touches(spark, small_dir):
     week = dt.date(2020, 1, 5)
     lines, lookups = src.bar_lines(spark, small_dir), (src.company_info(spark, small_dir), src.indices_info(spark, small_dir))
