@@ -100,3 +100,16 @@ def test_lookup_files_tell_empty_texts_from_nulls(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == rows
     dated = table.withColumn("run_date", F.lit(WEEKS[0]))
     assert csv_files.through_files(dated, str(tmp_path / "dated")).exceptAll(dated).isEmpty()
+
+
+def test_lines_of_whole_files_are_numbered_without_a_second_shuffle(spark, tmp_path):
+    land(spark, str(tmp_path), "stock", 1.5, [(WEEKS[0], watchlist) for watchlist in (1, 2)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = csv_files.read_bars_csv(spark, str(tmp_path / "stock_data"))
+        assert "SortMergeJoin" not in read._jdf.queryExecution().toString()
+        assert sorted((row.watchlist_id, row.line_no, row.symbol) for row in read.collect()) == [
+            (1, 2, "AAA"), (1, 3, "BBB"), (2, 2, "AAA"), (2, 3, "BBB")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
