@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quotestar.operators.landing import stage_lines
+from quotestar.plans.warehouse import write_clustered
 from quotestar.sources import csv_files
 from quotestar.streaming.jobs import landed_lines, read_landed_files
 
@@ -113,3 +114,11 @@ def test_lines_of_whole_files_are_numbered_without_a_second_shuffle(spark, tmp_p
             (1, 2, "AAA"), (1, 3, "BBB"), (2, 2, "AAA"), (2, 3, "BBB")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_facts_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(600_000).select(
+        F.lit(201901).alias("trade_month"), (F.col("id") % 31).cast("int").alias("date_key"), F.col("id").alias("stock_symbol"))
+    write_clustered(rows, str(tmp_path / "fact"), "stock_symbol")
+    written = spark.read.parquet(str(tmp_path / "fact"))
+    assert len(written.inputFiles()) > 1 and written.count() == 600_000
