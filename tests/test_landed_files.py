@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotestar.operators.landing import stage_lines
 from quotestar.plans.warehouse import write_clustered
 from quotestar.sources import csv_files
+from quotestar.streaming import jobs
 from quotestar.streaming.jobs import landed_lines, read_landed_files
 
 BARS = "run_date date, watchlist_id long, symbol string, trade_date date, open double, high double, low double, " \
@@ -122,3 +123,12 @@ def test_large_facts_are_written_by_several_tasks(spark, tmp_path):
     write_clustered(rows, str(tmp_path / "fact"), "stock_symbol")
     written = spark.read.parquet(str(tmp_path / "fact"))
     assert len(written.inputFiles()) > 1 and written.count() == 600_000
+
+
+def test_the_stream_of_small_files_starts_with_settings_for_them(spark, tmp_path, monkeypatch):
+    name, seen = "spark.sql.files.openCostInBytes", []
+    before = spark.conf.get(name)
+    land(spark, str(tmp_path), "stock", 1.5, [(WEEKS[0], 1)])
+    monkeypatch.setattr(jobs, "run_available", lambda *_: seen.append(spark.conf.get(name)))
+    read_landed_files(spark, str(tmp_path), str(tmp_path / "state"))
+    assert seen == [str(256 << 10)] and spark.conf.get(name) == before
