@@ -11,6 +11,7 @@ from quotestar.operators.landing import stage_lines
 from quotestar.plans.warehouse import write_clustered
 from quotestar.sources import csv_files
 from quotestar.streaming import jobs
+from quotestar.streaming.batches import FEED_SCHEMA
 from quotestar.streaming.jobs import landed_lines, read_landed_files
 
 BARS = "run_date date, watchlist_id long, symbol string, trade_date date, open double, high double, low double, " \
@@ -132,3 +133,23 @@ def test_the_stream_of_small_files_starts_with_settings_for_them(spark, tmp_path
     monkeypatch.setattr(jobs, "run_available", lambda *_: seen.append(spark.conf.get(name)))
     read_landed_files(spark, str(tmp_path), str(tmp_path / "state"))
     assert seen == [str(256 << 10)] and spark.conf.get(name) == before
+
+
+def test_a_batch_of_landings_is_read_and_typed_once(spark, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    landed = dt.datetime(2024, 1, 7, 1)
+    rows = [("stock", f"file-{file}", file, WEEKS[0], landed, line, "AAA", "2024-01-05", "1", "1", "1", close, "1", "5")
+            for file, line, close in ((1, 2, "1.5"), (1, 3, "2.5"), (2, 2, "1.5"), (2, 3, "none"))]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), FEED_SCHEMA, verifySchema=False)
+    monkeypatch.setattr(jobs, "run_available", lambda stream, root, name, sink: sink(batch, 0))
+    state = str(tmp_path / "state")
+    staged = jobs.stage_new_files(spark, str(tmp_path), state)
+    assert read.value == len(rows)
+    assert sorted((row.file_name, row.line_no) for row in staged.collect()) == [("file-1", 2), ("file-1", 3)]
+    assert [(row.file_name, row.line_no, row.reject_reason) for row in jobs.quarantined(spark, state).collect()] == [
+        ("file-2", 3, "bad close")]
