@@ -7,6 +7,7 @@ import datetime as dt
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from quotestar.operators.audits import weekly_performance
 from quotestar.operators.landing import stage_lines
 from quotestar.plans.warehouse import write_clustered
 from quotestar.sources import csv_files
@@ -153,3 +154,15 @@ def test_a_batch_of_landings_is_read_and_typed_once(spark, tmp_path, monkeypatch
     assert sorted((row.file_name, row.line_no) for row in staged.collect()) == [("file-1", 2), ("file-1", 3)]
     assert [(row.file_name, row.line_no, row.reject_reason) for row in jobs.quarantined(spark, state).collect()] == [
         ("file-2", 3, "bad close")]
+
+
+def test_week_returns_take_the_smallest_close_of_a_day_without_sorting_lines(spark):
+    landed = [dt.datetime(2024, 1, 7, hour) for hour in (1, 2)]
+    lines = [(landed[0], 2, "AAA", "2024-01-02", "9"),  # replaced by the later landing
+             (landed[1], 2, " aaa", "2024-01-02", "4"), (landed[1], 3, "AAA", "2024-01-02", "2"), (landed[1], 4, "AAA", "2024-01-03", "99"),
+             (landed[1], 5, "AAA", "2024-01-05", "5"), (landed[1], 6, "AAA", "2024-01-05", "3"),
+             (landed[1], 7, "BBB", "1969-12-30", "-2"), (landed[1], 8, "BBB", "1970-01-02", "-1"), (landed[1], 9, "CCC", "2024-01-05", "1")]
+    rows = [("stock", "file", 1, WEEKS[0], at, line, symbol, day, "1", "1", "1", close, "1", "5") for at, line, symbol, day, close in lines]
+    got = weekly_performance(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert "SortAggregate" not in got._jdf.queryExecution().toString()
+    assert [tuple(row) for row in got.collect()] == [(1, WEEKS[0], 2, (0.5 - 0.5) / 2)]
