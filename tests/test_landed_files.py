@@ -66,6 +66,20 @@ def test_tasks_write_new_files_and_leave_replacements_to_spark(tmp_path):
     assert [row for batch in unknown for row in batch.to_pylist()] == rows
 
 
+def test_a_run_date_is_landed_and_read_without_looking_at_other_run_dates(spark, tmp_path):
+    # A folder that doesn't fit the layout makes any listing of its run date fail. Made up for this test.
+    stray = tmp_path / "stock_data" / f"run_date={WEEKS[0]}" / "other=1"
+    stray.mkdir(parents=True)
+    (stray / "part-0.txt").write_text("Symbol,Date\n")
+    for watchlists in ([1, 2], [2]):  # the second landing replaces the first, whose other file loses its lines
+        land(spark, str(tmp_path), "stock", 1.5, [(WEEKS[1], watchlist) for watchlist in watchlists])
+        lines = csv_files.read_bars_csv(spark, str(tmp_path / "stock_data"), [WEEKS[1], WEEKS[1] + dt.timedelta(days=7)])
+        assert sorted((row.watchlist_id, row.symbol) for row in lines.collect()) == [
+            (watchlist, symbol) for watchlist in watchlists for symbol in ("AAA", "BBB")]
+    assert len(list((tmp_path / "stock_data" / f"run_date={WEEKS[1]}").glob("wl=*/part-*"))) == 2
+    assert (stray / "part-0.txt").exists()
+
+
 def test_stream_over_landed_files_equals_a_batch_read(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
 
